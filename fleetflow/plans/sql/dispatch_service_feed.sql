@@ -1,0 +1,4 @@
+SELECT r.ride_id, g.driver_id,
+       'Dispatching ' || g.driver_id || ' to pickup ride ' || r.ride_id || ' at ' || r.pickup_zone || ' → dropoff ' || r.dropoff_zone AS message
+FROM rides r JOIN gps g ON r.pickup_zone = g.zone
+WHERE r.status = 'requested' AND g.ts <= r.ts AND g.ts >= r.ts - 3600

@@ -1,0 +1,9 @@
+, m AS (
+  SELECT r.ride_id, r.pickup_zone, r.dropoff_zone, g.driver_id, g.lat, g.lon
+  FROM rides r JOIN gps g ON r.pickup_zone = g.zone
+  WHERE r.status = 'requested' AND g.ts <= r.ts AND g.ts >= r.ts - 3600
+)
+SELECT ride_id AS key,
+       json_object('ride_id', ride_id, 'pickup_zone', pickup_zone, 'dropoff_zone', dropoff_zone,
+                   'driver_id', driver_id, 'lat', lat, 'lon', lon)::VARCHAR AS value
+FROM m
