@@ -4,6 +4,6 @@
   WHERE r.status = 'requested' AND g.ts <= r.ts AND g.ts >= r.ts - 3600
 )
 SELECT ride_id AS key,
-       json_object('ride_id', ride_id, 'pickup_zone', pickup_zone, 'dropoff_zone', dropoff_zone,
-                   'driver_id', driver_id, 'lat', lat, 'lon', lon)::VARCHAR AS value
+       json_merge_patch('{}', json_object('ride_id', ride_id, 'pickup_zone', pickup_zone, 'dropoff_zone', dropoff_zone,
+                   'driver_id', driver_id, 'lat', lat, 'lon', lon))::VARCHAR AS value
 FROM m
