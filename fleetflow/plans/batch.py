@@ -179,3 +179,14 @@ def ingest_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def ride_id_reuse(spark: SparkSession, root: str) -> DataFrame:
     return quality.ride_id_reuse(inputs.rides(spark, root, ("ride_id", "status", "timestamp")))
+
+
+def one_to_one_ride_assignment(spark: SparkSession, root: str) -> DataFrame:
+    from fleetflow.operators import assignment
+    from fleetflow.session import new_run_folder
+
+    req = inputs.as_requests(inputs.silver_rides(spark, root))
+    pings = inputs.as_pings(inputs.silver_gps(spark, root))
+    cands = assignment.driver_candidates(req, pings, feeds.zones(spark, root), matching.MAX_PING_AGE_S)
+    out = assignment.assign_one_to_one(spark, cands, new_run_folder(spark, "assignment"))
+    return out.select(*matching.REQUEST_KEY, "driver_id", "lat", "lon", "ping_ts", "distance_m")

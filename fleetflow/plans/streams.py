@@ -204,3 +204,14 @@ def stream_surge_trends(spark: SparkSession, root: str) -> DataFrame:
     q = ssurge.start_consumer(trends, f"{run}/sinks/trends", f"{run}/checkpoints/trends")
     runner.run_together(spark, [q])
     return spark.read.parquet(f"{run}/sinks/trends")
+
+
+def stream_nearest_driver(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest recent ping per request, for the requests the watermark has closed."""
+    run = new_run_folder(spark, "stream-nearest")
+    rides, gps = _streams(spark, root)
+    nearest = smatching.stream_nearest_driver(ssilver.silver_rides_stream(rides), ssilver.silver_gps_stream(gps),
+                                              feeds.zones(spark, root))
+    q = ssurge.start_consumer(nearest, f"{run}/sinks/nearest", f"{run}/checkpoints/nearest")
+    runner.run_together(spark, [q])
+    return spark.read.parquet(f"{run}/sinks/nearest")

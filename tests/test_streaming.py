@@ -103,3 +103,15 @@ def test_matching_stream_with_late_ping_equals_batch(spark, scratch):
     want = sorted(r.key + "/" + r.value for r in smatching.match_messages(want_pairs).collect())
     assert got == want
     assert {g.split("/")[0] for g in got} == {"r1", "r2", "r3"}
+
+
+def test_stream_nearest_driver_equals_batch_on_closed_requests(spark):
+    from fleetflow.plans import batch, streams
+    root = f"{data_dir()}/sf0.001"
+    s = {tuple(r) for r in streams.stream_nearest_driver(spark, root).collect()}
+    b = {tuple(r) for r in batch.nearest_driver_match(spark, root).collect()}
+    assert s <= b
+    newest = spark.read.parquet(feeds.table_path(root, "ride_feed"))
+    closed_before = max(r[3] for r in b) - 14 * 3600
+    assert {r for r in b if r[3] < closed_before} <= s
+    assert newest.count() > 0
