@@ -215,3 +215,13 @@ def stream_nearest_driver(spark: SparkSession, root: str) -> DataFrame:
     q = ssurge.start_consumer(nearest, f"{run}/sinks/nearest", f"{run}/checkpoints/nearest")
     runner.run_together(spark, [q])
     return spark.read.parquet(f"{run}/sinks/nearest")
+
+
+def driver_online_sessions_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Closed driver sessions from the ping stream (session windows, append mode)."""
+    run = new_run_folder(spark, "stream-sessions")
+    _, gps = _streams(spark, root)
+    sessions = ssilver.stream_online_sessions(ssilver.silver_gps_stream(gps))
+    q = ssurge.start_consumer(sessions, f"{run}/sinks/sessions", f"{run}/checkpoints/sessions")
+    runner.run_together(spark, [q])
+    return spark.read.parquet(f"{run}/sinks/sessions")

@@ -115,3 +115,14 @@ def test_stream_nearest_driver_equals_batch_on_closed_requests(spark):
     closed_before = max(r[3] for r in b) - 14 * 3600
     assert {r for r in b if r[3] < closed_before} <= s
     assert newest.count() > 0
+
+
+def test_stream_sessions_equal_batch_sessions_once_closed(spark):
+    from fleetflow.plans import batch, streams
+    root = f"{data_dir()}/sf0.01"
+    s = {tuple(r) for r in streams.driver_online_sessions_stream(spark, root).collect()}
+    b = {tuple(r) for r in batch.driver_online_sessions(spark, root).collect()}
+    assert s <= b
+    last = max(r[2] for r in b)
+    from datetime import timedelta
+    assert {r for r in b if r[2] < last - timedelta(hours=14)} <= s
