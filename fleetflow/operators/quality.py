@@ -49,7 +49,8 @@ def decode_quality(records: DataFrame, kind: str) -> DataFrame:
     n = F.col("copies")
     per_group = groups.select(
         "topic", "copies",
-        (~is_strict_object(F.col("value"))).alias("malformed"),
+        # Only a payload without an id can be malformed; the strict parse runs for those alone.
+        F.when(p[id_col].isNull(), ~is_strict_object(F.col("value"))).otherwise(F.lit(False)).alias("malformed"),
         p[id_col].isNull().alias("no_id"),
         p[zone_col].isNull().alias("no_zone"),
         p["timestamp"].isNull().alias("no_ts"),

@@ -43,10 +43,16 @@ def _off_globe() -> Column:
 
 
 def gps_rejection(malformed: Column | None = None) -> Column:
-    """First reason a cleaned ping fails silver, or null when it is kept."""
-    r = F.when(malformed, "malformed") if malformed is not None else F
+    """First reason a cleaned ping fails silver, or null when it is kept.
+
+    A malformed payload reads with every field null, so ``malformed`` is only
+    evaluated for rows without an id.
+    """
+    missing = F.lit("missing_id")
+    if malformed is not None:
+        missing = F.when(malformed, "malformed").otherwise(missing)
     return (
-        r.when(F.col("driver_id").isNull(), "missing_id")
+        F.when(F.col("driver_id").isNull(), missing)
         .when(F.col("zone").isNull(), "missing_zone")
         .when(~valid_epoch(F.col("timestamp")), "bad_timestamp")
         .when(_off_globe(), "off_globe")
@@ -55,9 +61,11 @@ def gps_rejection(malformed: Column | None = None) -> Column:
 
 def ride_rejection(malformed: Column | None = None) -> Column:
     """First reason a cleaned ride event fails silver, or null when it is kept."""
-    r = F.when(malformed, "malformed") if malformed is not None else F
+    missing = F.lit("missing_id")
+    if malformed is not None:
+        missing = F.when(malformed, "malformed").otherwise(missing)
     return (
-        r.when(F.col("ride_id").isNull(), "missing_id")
+        F.when(F.col("ride_id").isNull(), missing)
         .when(F.col("pickup_zone").isNull(), "missing_zone")
         .when(~valid_epoch(F.col("timestamp")), "bad_timestamp")
         .when(~F.coalesce(F.col("status").isin(*KNOWN_STATUSES), F.lit(False)), "unknown_status")
