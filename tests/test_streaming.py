@@ -126,3 +126,30 @@ def test_stream_sessions_equal_batch_sessions_once_closed(spark):
     last = max(r[2] for r in b)
     from datetime import timedelta
     assert {r for r in b if r[2] < last - timedelta(hours=14)} <= s
+
+
+def test_ingest_counters_sum_over_batches_and_restart(spark, scratch):
+    import shutil
+
+    from fleetflow.streaming import counters
+    root = f"{data_dir()}/sf0.001"
+    _split_copy(spark, feeds.table_path(root, "ride_feed"), f"{scratch}/all", 3)
+    shutil.copytree(f"{scratch}/all/part=1", f"{scratch}/in/part=1")
+    shutil.copytree(f"{scratch}/all/part=2", f"{scratch}/in/part=2")
+    totals = {}
+
+    def run():
+        recs = counters.observe_ingest(
+            feeds.topic_stream(spark, "files", schemas.RIDES_TOPIC, f"{scratch}/in", 1), "rides")
+        q = archive.start_archive(archive.bronze_rows(recs, "rides"), f"{scratch}/lake", f"{scratch}/ck")
+        runner.run_together(spark, [q])
+        for k, v in counters.progress_totals(q.recentProgress, counters.observation_name("rides")).items():
+            totals[k] = totals.get(k, 0) + v
+
+    run()
+    shutil.copytree(f"{scratch}/all/part=3", f"{scratch}/in/part=3")
+    run()
+    decoded = decode_rides(feeds.ride_records(spark, root))
+    assert totals["processed_messages"] == decoded.count()
+    assert totals["requested_rides"] == decoded.filter(F.col("status") == "requested").count()
+    assert totals["decoded_rows"] == decoded.dropna(how="all").count()
