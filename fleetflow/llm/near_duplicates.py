@@ -4,13 +4,9 @@
    fills ``BANDS * ROWS`` bins with their least value; empty bins borrow from
    filled ones chosen by a fixed hash of the bin (optimal densification).
 2. Documents with equal sets form a class with one representative.
-3. Representatives that agree on all rows of a band share a bucket. Each member
-   is linked with the bucket's least member only, a star, so a bucket gives as
-   many candidate links as it has members.
-4. Candidates are confirmed on their full sets. Where a bucket still holds
-   members of different groups, those are compared with each other as well, so
-   the star costs no link.
-5. Groups are the connected components of the confirmed links.
+3. Representatives that agree on all rows of a band share a bucket, and stars of
+   candidate links within the buckets are confirmed on the full sets.
+4. Groups are the connected components of the confirmed links.
 """
 
 from __future__ import annotations
@@ -32,7 +28,7 @@ BANDS, ROWS = 36, 5
 BINS = BANDS * ROWS
 
 _U = np.uint64
-_PLACES = mixed(np.arange(1, SHINGLE_WORDS + 1, dtype=_U)) | _U(1)
+_PLACES = mixed(np.arange(1, max(SHINGLE_WORDS, ROWS) + 1, dtype=_U)) | _U(1)
 _ATTEMPTS = 2048
 # For every attempt and bin, the bin to borrow from.
 _LENDERS = (mixed(np.arange(_ATTEMPTS * BINS, dtype=_U) + _U(1 << 40)) % _U(BINS)).astype(np.int64).reshape(_ATTEMPTS, BINS)
@@ -127,6 +123,30 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [s.view(np.int64) for data, bounds in blocks(batch.column(1)) for s in shingle_sets(data, bounds)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
+
+
+def _by_rarest_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """A bucket for each of the rarest shingles of every member.
+
+    Let all sets list their shingles in one order. Sets that overlap by
+    ``SIMILAR_PERCENT`` share at least that much of either one, so the first
+    shingle they share comes early in both, with enough left behind it (``rest``)
+    for the overlap. Rarest first, common passages bring no sets together.
+    """
+    ids = members.select("id").distinct()
+    sets = texts.join(ids, texts["doc_id"] == ids["id"], "left_semi").mapInArrow(_with_sets, "id long, shingles array<long>")
+    each = stored(sets.select("id", F.explode("shingles").alias("bucket")), "shingles")
+    ranked = each.join(each.groupBy("bucket").agg(F.count("*").alias("times")), "bucket")
+    held = ranked.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("times", "bucket"))).alias("all"))
+    reach = F.expr(f"cast(size(all) - ceil({SIMILAR_PERCENT} * size(all) / 100) + 1 as int)")
+    first = held.select("id", F.size("all").alias("n"), F.posexplode(F.slice("all", F.lit(1), reach)).alias("at", "one"))
+    return first.filter("one.times > 1").select("one.bucket", "id", "n", F.expr("n - at").alias("rest"))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``documents``.
 
@@ -151,7 +171,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"), F.col("n_shingles").cast("int").alias("n"))
         .distinct()
     )
-    found = bucket_groups(members, lambda pairs: _confirmed(pairs, texts), SIMILAR_PERCENT)
+    found = bucket_groups(members, lambda pairs: _confirmed(pairs, texts), SIMILAR_PERCENT, lambda rest: _by_rarest_shingles(rest, texts))
     named = classes.join(found, classes["class_id"] == found["node"], "left").select(
         "set_hash", F.coalesce("component", "class_id").alias("component_id")
     )

@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.llm.components import components
 from fleetflow.llm.tables import stored
 
+# With at most so many open pairs for each member of the open buckets, all of them are compared.
+PAIRS_PER_MEMBER = 2
+# Stars end when fewer than one in so many of their pairs is a link.
+LEAST_YIELD = 200
 
-def bucket_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+
+def bucket_groups(
+    members: DataFrame, confirm: Callable[[DataFrame], DataFrame], percent: int, rekey: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """``node, component`` for every item that a confirmed link touches.
 
     ``members(bucket bigint, id bigint, n int)`` says which items share a bucket
@@ -19,32 +27,66 @@ def bucket_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     ``confirm`` keeps the pairs ``a, b`` that really are.
 
     Each member of a bucket is first compared with the bucket's least member
-    only: a star, so a bucket gives fewer candidates than it has members. Where
-    members of one bucket are then still in different groups, those are compared
-    with each other too, so the star costs no link.
+    only: a star, so a bucket gives fewer candidates than it has members. While
+    many members of one bucket are still in different groups, further stars
+    follow, each around another member chosen at random. What is left apart is
+    compared with each other, so the stars cost no link: all of it if it is
+    little, else within the finer buckets that ``rekey`` gives ``members``. By
+    default those are pairs of buckets, of which similar items share many. There,
+    ``rest`` bounds how much of an item can overlap with others it first meets there.
     """
-    close = f"100 * least({{0}}, {{1}}) >= {percent} * greatest({{0}}, {{1}})"
     hubs = members.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("hub"), F.count("*").alias("size"))
     shared = stored(members.join(hubs.filter("size > 1"), "bucket").select("bucket", "id", "n", "hub"), "buckets")
-    stars = (
-        shared.filter("id <> hub.id")
-        .filter(close.format("n", "hub.n"))
-        .select(F.col("hub.id").alias("a"), F.col("id").alias("b"))
-        .distinct()
-    )
+    stars = _pairs(shared.filter("id <> hub.id"), F.col("hub.id"), F.col("hub.n"), percent)
     groups = stored(components(stored(confirm(stars), "confirmed")), "groups")
 
-    placed = shared.join(groups, shared["id"] == groups["node"], "left").select(
-        "bucket", "id", "n", F.col("hub.id").alias("hub"), F.coalesce("component", "id").alias("group")
+    apart = shared.select("bucket", "id", "n", F.col("n").alias("rest"))
+    for turn in count():
+        apart = stored(_still_apart(apart.drop("group"), groups), "apart")
+        within = apart.groupBy("bucket", "group").agg(F.count("*").alias("n")).groupBy("bucket")
+        crossing = within.agg(F.expr("(sum(n) * sum(n) - sum(n * n)) / 2").alias("pairs"))
+        if (crossing.agg(F.sum("pairs")).first()[0] or 0) <= PAIRS_PER_MEMBER * apart.count():
+            break
+        order = F.xxhash64(F.lit(turn), "bucket", "id")
+        hubs = apart.groupBy("bucket").agg(F.min(F.struct(order, "id", "n", "group")).alias("hub"))
+        stars = _pairs(apart.join(hubs, "bucket").filter("group <> hub.group"), F.col("hub.id"), F.col("hub.n"), percent)
+        stars = stored(stars, "stars")
+        found = stored(confirm(stars), "confirmed")
+        groups = stored(components(_as_links(groups).union(found)), "groups")
+        if found.count() * LEAST_YIELD < stars.count():
+            apart = _still_apart((rekey or _sharing_two)(_still_apart(apart.drop("group"), groups)), groups)
+            break
+
+    apart = stored(apart, "apart")
+    other = apart.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "group", "rest")])
+    enough = f"{100 + percent} * least(rest, other_rest) >= {percent} * (n + other_n)"
+    rest = apart.join(other, "bucket").filter(f"id < other_id and group <> other_group and {enough}")
+    rest = _pairs(rest, F.col("other_id"), F.col("other_n"), percent)
+    return components(_as_links(groups).union(confirm(rest)))
+
+
+def _pairs(rows: DataFrame, other: Column, other_n: Column, percent: int) -> DataFrame:
+    """Distinct pairs ``a < b`` of ``id`` and ``other`` that are close enough in size."""
+    close = 100 * F.least("n", other_n) >= percent * F.greatest("n", other_n)
+    return rows.filter(close).select(F.least("id", other).alias("a"), F.greatest("id", other).alias("b")).distinct()
+
+
+def _as_links(groups: DataFrame) -> DataFrame:
+    return groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
+
+
+def _sharing_two(members: DataFrame) -> DataFrame:
+    """The same items in one bucket for every two buckets that an item is in."""
+    held = members.groupBy("id", "n").agg(F.sort_array(F.collect_set("bucket")).alias("own"))
+    first = held.select("id", "n", "own", F.posexplode("own").alias("at", "one"))
+    both = F.explode(F.slice("own", F.col("at") + 2, F.size("own")))
+    return first.select("id", "n", "one", both.alias("two")).select(F.xxhash64("one", "two").alias("bucket"), "id", "n", F.col("n").alias("rest"))
+
+
+def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members, with their ``group``, of the buckets whose members are in several groups."""
+    placed = members.join(groups, members["id"] == groups["node"], "left").select(
+        *members.columns, F.coalesce("component", "id").alias("group")
     )
     split = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    apart = stored(placed.filter("id <> hub").join(split.select("bucket"), "bucket"), "apart")
-    other = apart.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "group")])
-    rest = (
-        apart.join(other, "bucket")
-        .filter("id < other_id and group <> other_group")
-        .filter(close.format("n", "other_n"))
-        .select(F.col("id").alias("a"), F.col("other_id").alias("b"))
-        .distinct()
-    )
-    return components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(confirm(rest)))
+    return placed.join(split.select("bucket"), "bucket")
