@@ -77,7 +77,8 @@ def driver_online_sessions(pings: DataFrame, gap_seconds: int = 600) -> DataFram
     p = p.withColumn(
         "starts", F.when(before.isNull() | (F.col("timestamp") - before > gap_seconds), 1).otherwise(0)
     )
-    p = p.withColumn("starts_in_chunk", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    # Pings of one second belong together, in whatever order they are sorted.
+    p = p.withColumn("starts_in_chunk", F.sum("starts").over(w.rangeBetween(Window.unboundedPreceding, 0)))
 
     per_chunk = p.groupBy("driver_id", "chunk").agg(F.sum("starts").alias("n"))
     wc = Window.partitionBy("driver_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)

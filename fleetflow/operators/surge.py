@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetflow.functions.fares import fare_message, fare_multiplier
+from fleetflow.functions.fares import fare_message, fare_multiplier, fare_multiplier_text
 from fleetflow.functions.time import SECONDS_PER_DAY, SECONDS_PER_HOUR, floor_to
 
 SURGE_FACTOR = 2
@@ -69,8 +69,8 @@ def surge_alerts(balance: DataFrame, factor: int = SURGE_FACTOR, alert_on_no_sup
 
 def surge_pricing(alerts: DataFrame) -> DataFrame:
     """Alerts with the fare ``multiplier`` and the pricing service's ``message``."""
-    m = fare_multiplier(F.col("ride_requests"), F.col("active_drivers"))
-    return alerts.withColumn("multiplier", m).withColumn("message", fare_message(F.col("zone"), F.col("multiplier")))
+    text = fare_multiplier_text(F.col("ride_requests"), F.col("active_drivers"))
+    return alerts.withColumns({"multiplier": text.cast("double"), "message": fare_message(F.col("zone"), text)})
 
 
 # --- one-pass balance over tagged inputs ------------------------------------

@@ -134,11 +134,13 @@ def merge_new_rows(spark: SparkSession, table_path: str, rows: DataFrame, keys:
                    partition_col: str = "event_date") -> None:
     """Append to a partitioned table only the rows whose key it does not hold yet.
 
-    The anti-join also matches on the partition column, so only partitions
-    present in ``rows`` are read from the table (dynamic partition pruning).
+    Only the partitions that ``rows`` fall into are read from the table.
     """
     rows = rows.dropDuplicates(list(keys))
     existing = spark.read.parquet(table_path).select(partition_col, *keys)
+    touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
+    held = F.col(partition_col)
+    existing = existing.filter(held.isin([t for t in touched if t is not None]) | (held.isNull() & F.lit(None in touched)))
     on = _null_safe_on(rows, existing, [partition_col, *keys])
     new = rows.join(existing, on, "left_anti")
     new.write.mode("append").partitionBy(partition_col).parquet(table_path)
@@ -165,9 +167,5 @@ def upsert_rows(spark: SparkSession, table_path: str, rows: DataFrame, keys: Seq
     incoming = rows.join(touched, partition_col, "left_semi").select(*cols)
     keep_old.unionByName(incoming).write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
     staged = spark.read.parquet(staging_path)
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.select(*cols).write.mode("overwrite").partitionBy(partition_col).parquet(table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    replaced = staged.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    replaced.partitionBy(partition_col).parquet(table_path)

@@ -6,7 +6,7 @@ All ids, zones and payloads below are made up for the tests.
 from pyspark.sql import functions as F
 
 from fleetflow import schemas
-from fleetflow.functions.fares import round_half_even_1
+from fleetflow.functions.fares import one_decimal
 from fleetflow.functions.fares import fare_multiplier
 from fleetflow.operators import surge
 from fleetflow.sources.codec import decode_gps, decode_rides, is_strict_object
@@ -95,7 +95,7 @@ def test_decoding_cases(spark):
 def test_fare_rounding_matches_python_round(spark):
     df = spark.range(0, 1001).withColumnRenamed("id", "a").crossJoin(
         spark.range(1, 201).withColumnRenamed("id", "b"))
-    got = df.select("a", "b", round_half_even_1(F.col("a") / F.col("b")).alias("m")).collect()
+    got = df.select("a", "b", one_decimal(F.col("a") / F.col("b")).cast("double").alias("m")).collect()
     bad = [(r.a, r.b) for r in got if r.m != round(r.a / r.b, 1)]
     assert not bad, bad[:10]
     assert len(got) == 200_200
