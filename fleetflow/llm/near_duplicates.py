@@ -26,6 +26,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS, ROWS = 36, 5
 BINS = BANDS * ROWS
+COMMON = 50
 
 _U = np.uint64
 _PLACES = mixed(np.arange(1, max(SHINGLE_WORDS, ROWS) + 1, dtype=_U)) | _U(1)
@@ -123,28 +124,49 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [s.view(np.int64) for data, bounds in blocks(batch.column(1)) for s in shingle_sets(data, bounds)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
-
-
 def _by_rarest_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
     """A bucket for each of the rarest shingles of every member.
 
     Let all sets list their shingles in one order. Sets that overlap by
     ``SIMILAR_PERCENT`` share at least that much of either one, so the first
     shingle they share comes early in both, with enough left behind it (``rest``)
-    for the overlap. Rarest first, common passages bring no sets together.
+    for the overlap. Common shingles come last, so common passages bring no sets
+    together. Common are those of more than one in ``COMMON`` sets, of which
+    there are at most ``COMMON`` times as many as an average set has shingles.
     """
     ids = members.select("id").distinct()
-    sets = texts.join(ids, texts["doc_id"] == ids["id"], "left_semi").mapInArrow(_with_sets, "id long, shingles array<long>")
-    each = stored(sets.select("id", F.explode("shingles").alias("bucket")), "shingles")
-    ranked = each.join(each.groupBy("bucket").agg(F.count("*").alias("times")), "bucket")
-    held = ranked.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("times", "bucket"))).alias("all"))
-    reach = F.expr(f"cast(size(all) - ceil({SIMILAR_PERCENT} * size(all) / 100) + 1 as int)")
-    first = held.select("id", F.size("all").alias("n"), F.posexplode(F.slice("all", F.lit(1), reach)).alias("at", "one"))
-    return first.filter("one.times > 1").select("one.bucket", "id", "n", F.expr("n - at").alias("rest"))
+    own = stored(texts.join(ids, texts["doc_id"] == ids["id"], "left_semi").mapInArrow(_with_sets, "id long, shingles array<long>"), "sets")
+    times = own.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("times"))
+    common = np.array(times.filter(F.col("times") > own.count() / COMMON).collect(), np.int64).reshape(-1, 2)
+    common = common[np.argsort(common[:, 0])]
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, shingles in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                found = shingles.values.to_numpy()
+                at = np.searchsorted(common[:, 0], found)
+                known = np.append(common[:, 0], 0)[at] == found
+                often = np.where(known & (at < len(common)), np.append(common[:, 1], 0)[at], 0)
+                n = len(found)
+                reach = n - -(-SIMILAR_PERCENT * n // 100) + 1
+                chosen = found[np.lexsort((found, often))][:reach]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(chosen),
+                        pa.array([i] * len(chosen), pa.int64()),
+                        pa.array([n] * len(chosen), pa.int32()),
+                        pa.array(range(n, n - len(chosen), -1), pa.int32()),
+                    ],
+                    names=["bucket", "id", "n", "rest"],
+                )
+
+    return own.mapInArrow(first, "bucket long, id long, n int, rest int")
+
+
+def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [s.view(np.int64) for data, bounds in blocks(batch.column(1)) for s in shingle_sets(data, bounds)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
