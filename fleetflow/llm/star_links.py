@@ -84,9 +84,15 @@ def _sharing_two(members: DataFrame) -> DataFrame:
 
 
 def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members, with their ``group``, of the buckets whose members are in several groups."""
-    placed = members.join(groups, members["id"] == groups["node"], "left").select(
-        *members.columns, F.coalesce("component", "id").alias("group")
+    """The members, with their ``group``, of the buckets whose members are in several groups.
+
+    An item's group is looked up once, not for each of its buckets.
+    """
+    items = members.groupBy("id").agg(F.first("n").alias("n"), F.collect_list(F.struct("bucket", "rest")).alias("held"))
+    placed = (
+        items.join(groups, items["id"] == groups["node"], "left")
+        .select("id", "n", F.coalesce("component", "id").alias("group"), F.explode("held").alias("held"))
+        .select("held.bucket", "id", "n", "held.rest", "group")
     )
     split = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
     return placed.join(split.select("bucket"), "bucket")
