@@ -17,9 +17,6 @@ from fleetflow.functions.text import clean_text
 from fleetflow.functions.time import event_date, event_time, valid_epoch
 from fleetflow.schemas import GPS_FIELDS, KNOWN_STATUSES, RIDE_FIELDS
 
-GPS_REASONS = ("malformed", "missing_id", "missing_zone", "bad_timestamp", "off_globe")
-RIDE_REASONS = ("malformed", "missing_id", "missing_zone", "bad_timestamp", "unknown_status")
-
 
 def clean_gps(pings: DataFrame) -> DataFrame:
     """Trimmed ids, trimmed lower-case zones, empty text as null."""
@@ -72,7 +69,8 @@ def ride_rejection(malformed: Column | None = None) -> Column:
     )
 
 
-def _kept_gps() -> Column:
+def valid_gps() -> Column:
+    """True for a cleaned ping that silver keeps."""
     return (
         F.col("driver_id").isNotNull()
         & F.col("zone").isNotNull()
@@ -81,7 +79,8 @@ def _kept_gps() -> Column:
     )
 
 
-def _kept_rides() -> Column:
+def valid_rides() -> Column:
+    """True for a cleaned ride event that silver keeps."""
     return (
         F.col("ride_id").isNotNull()
         & F.col("pickup_zone").isNotNull()
@@ -98,12 +97,12 @@ def with_event_columns(df: DataFrame) -> DataFrame:
 
 def normalize_gps(pings: DataFrame) -> DataFrame:
     """Cleaned, valid pings with ``event_time`` and ``event_date``; repeats kept."""
-    return with_event_columns(clean_gps(pings).select(*GPS_FIELDS).filter(_kept_gps()))
+    return with_event_columns(clean_gps(pings).select(*GPS_FIELDS).filter(valid_gps()))
 
 
 def normalize_rides(rides: DataFrame) -> DataFrame:
     """Cleaned, valid ride events with ``event_time`` and ``event_date``; repeats kept."""
-    return with_event_columns(clean_rides(rides).select(*RIDE_FIELDS).filter(_kept_rides()))
+    return with_event_columns(clean_rides(rides).select(*RIDE_FIELDS).filter(valid_rides()))
 
 
 def dedup_events(events: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -117,9 +116,9 @@ def dedup_events(events: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 def silver_gps(pings: DataFrame) -> DataFrame:
     """Silver pings: cleaned, valid, exact repeats removed."""
-    return dedup_events(clean_gps(pings).select(*GPS_FIELDS).filter(_kept_gps()), GPS_FIELDS)
+    return dedup_events(clean_gps(pings).select(*GPS_FIELDS).filter(valid_gps()), GPS_FIELDS)
 
 
 def silver_rides(rides: DataFrame) -> DataFrame:
     """Silver ride events: cleaned, valid, exact repeats removed."""
-    return dedup_events(clean_rides(rides).select(*RIDE_FIELDS).filter(_kept_rides()), RIDE_FIELDS)
+    return dedup_events(clean_rides(rides).select(*RIDE_FIELDS).filter(valid_rides()), RIDE_FIELDS)

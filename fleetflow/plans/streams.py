@@ -21,7 +21,7 @@ from fleetflow.streaming import archive, counters, runner
 from fleetflow.streaming import matching as smatching
 from fleetflow.streaming import silver as ssilver
 from fleetflow.streaming import surge as ssurge
-from fleetflow.streaming.topics import message_stream, read_messages, read_sink_messages
+from fleetflow.streaming.topics import MESSAGE, message_stream, read_messages
 
 
 def _sources(root: str) -> dict[str, str]:
@@ -73,15 +73,21 @@ def lake_requested_rides_sql(spark: SparkSession, root: str) -> DataFrame:
     return lake.requested_rides_sql(spark, name)
 
 
-def ingest_counters(spark: SparkSession, root: str) -> DataFrame:
+def ingest_counters(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Counters observed by the archive queries themselves, summed over micro-batches."""
     run = new_run_folder(spark, "ingest-counters")
-    qs = archive.start_lake_archive(spark, "files", _sources(root), f"{run}/lake", f"{run}/checkpoints",
-                                    observe=True)
-    runner.run_together(spark, list(qs.values()))
+    reports = counters.CounterTotals()
+    spark.streams.addListener(reports)
+    try:
+        qs = archive.start_lake_archive(spark, "files", _sources(root), f"{run}/lake", f"{run}/checkpoints",
+                                        observe=True, max_files_per_trigger=max_files_per_trigger)
+        runner.run_together(spark, list(qs.values()))
+        reports.wait_for(qs.values())
+    finally:
+        spark.streams.removeListener(reports)
     rows = []
     for kind, topic in (("gps", schemas.GPS_TOPIC), ("rides", schemas.RIDES_TOPIC)):
-        t = counters.progress_totals(qs[kind].recentProgress, counters.observation_name(kind))
+        t = reports.totals.get(counters.observation_name(kind), {})
         rows.append((topic, int(t.get("processed_messages", 0)), int(t.get("decoded_rows", 0)),
                      int(t.get("requested_rides", 0)) if kind == "rides" else None))
     return spark.createDataFrame(
@@ -156,72 +162,65 @@ def dashboard_service_log(spark: SparkSession, root: str) -> DataFrame:
 # --- matching and dispatch ------------------------------------------------------------------
 
 
-def publish_matches(spark: SparkSession, root: str, run: str) -> str:
-    rides, gps = _streams(spark, root)
-    topic = f"{run}/topics/{schemas.MATCHED_RIDES_TOPIC}"
-    msgs = smatching.match_messages(smatching.stream_zone_match(rides, gps))
-    q = smatching.start_publish_matches(msgs, topic, f"{run}/checkpoints/matching")
-    runner.run_together(spark, [q])
-    return topic
+def _nearest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    rides, gps = _streams(spark, root, max_files_per_trigger)
+    return smatching.stream_nearest_driver(ssilver.timely_stream(rides, "rides"), ssilver.timely_stream(gps, "gps"),
+                                           feeds.zones(spark, root))
 
 
-def driver_matching_stream(spark: SparkSession, root: str) -> DataFrame:
-    topic = publish_matches(spark, root, new_run_folder(spark, "matching"))
-    return read_sink_messages(spark, topic)
+def stream_nearest_driver(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Nearest recent ping per request, for the requests the watermark has closed."""
+    run = new_run_folder(spark, "stream-nearest")
+    q = ssurge.start_consumer(_nearest(spark, root, max_files_per_trigger), f"{run}/sinks/nearest",
+                              f"{run}/checkpoints/nearest")
+    runner.run_together(spark, [q])
+    return spark.read.parquet(f"{run}/sinks/nearest")
 
 
-def dispatch_service_feed(spark: SparkSession, root: str) -> DataFrame:
+def dispatch_nearest_driver(spark: SparkSession, root: str) -> DataFrame:
+    """One dispatch instruction per published match of a request with its nearest driver."""
     run = new_run_folder(spark, "dispatch")
-    topic = publish_matches(spark, root, run)
-    msgs = spark.readStream.schema(read_sink_messages(spark, topic).schema).parquet(topic)
-    sink = f"{run}/sinks/dispatch_log"
-    q = ssurge.start_consumer(smatching.dispatch_feed(msgs), sink, f"{run}/checkpoints/dispatch")
+    topic = f"{run}/topics/{schemas.MATCHED_RIDES_TOPIC}"
+    matching = smatching.start_publish_matches(smatching.match_messages(_nearest(spark, root)), topic,
+                                               f"{run}/checkpoints/matching")
+    runner.run_together(spark, [matching])
+    lines = smatching.dispatch_feed(spark.readStream.schema(MESSAGE).parquet(topic))
+    q = ssurge.start_consumer(lines, f"{run}/sinks/dispatch_log", f"{run}/checkpoints/dispatch")
     runner.run_together(spark, [q])
-    return spark.read.parquet(sink)
+    return spark.read.schema(lines.schema).parquet(f"{run}/sinks/dispatch_log")
 
 
 # --- streaming silver and gold ------------------------------------------------------------------
 
 
-def stream_silver_dedup(spark: SparkSession, root: str) -> DataFrame:
+def stream_silver_dedup(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Silver pings and rides written continuously, deduplicated within the watermark."""
     run = new_run_folder(spark, "stream-silver")
-    rides, gps = _streams(spark, root)
+    rides, gps = _streams(spark, root, max_files_per_trigger)
     qs = [
-        ssilver.start_silver_sink(ssilver.silver_gps_stream(gps), f"{run}/lake/silver_gps", f"{run}/checkpoints/gps"),
-        ssilver.start_silver_sink(ssilver.silver_rides_stream(rides), f"{run}/lake/silver_rides",
+        ssilver.start_silver_sink(ssilver.silver_stream(gps, "gps"), f"{run}/lake/silver_gps", f"{run}/checkpoints/gps"),
+        ssilver.start_silver_sink(ssilver.silver_stream(rides, "rides"), f"{run}/lake/silver_rides",
                                   f"{run}/checkpoints/rides"),
     ]
     runner.run_together(spark, qs)
     return lake.rows_per_date(spark, f"{run}/lake", lake.SILVER)
 
 
-def stream_surge_trends(spark: SparkSession, root: str) -> DataFrame:
+def stream_surge_trends(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly surge trends of the windows closed by the watermark."""
     run = new_run_folder(spark, "stream-trends")
-    rides, gps = _streams(spark, root)
-    trends = ssilver.stream_surge_trends(ssilver.silver_rides_stream(rides), ssilver.silver_gps_stream(gps))
+    rides, gps = _streams(spark, root, max_files_per_trigger)
+    trends = ssilver.stream_surge_trends(ssilver.timely_stream(rides, "rides"), ssilver.timely_stream(gps, "gps"))
     q = ssurge.start_consumer(trends, f"{run}/sinks/trends", f"{run}/checkpoints/trends")
     runner.run_together(spark, [q])
     return spark.read.parquet(f"{run}/sinks/trends")
 
 
-def stream_nearest_driver(spark: SparkSession, root: str) -> DataFrame:
-    """Nearest recent ping per request, for the requests the watermark has closed."""
-    run = new_run_folder(spark, "stream-nearest")
-    rides, gps = _streams(spark, root)
-    nearest = smatching.stream_nearest_driver(ssilver.silver_rides_stream(rides), ssilver.silver_gps_stream(gps),
-                                              feeds.zones(spark, root))
-    q = ssurge.start_consumer(nearest, f"{run}/sinks/nearest", f"{run}/checkpoints/nearest")
-    runner.run_together(spark, [q])
-    return spark.read.parquet(f"{run}/sinks/nearest")
-
-
-def driver_online_sessions_stream(spark: SparkSession, root: str) -> DataFrame:
+def driver_online_sessions_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Closed driver sessions from the ping stream (session windows, append mode)."""
     run = new_run_folder(spark, "stream-sessions")
-    _, gps = _streams(spark, root)
-    sessions = ssilver.stream_online_sessions(ssilver.silver_gps_stream(gps))
+    _, gps = _streams(spark, root, max_files_per_trigger)
+    sessions = ssilver.stream_online_sessions(ssilver.timely_stream(gps, "gps"))
     q = ssurge.start_consumer(sessions, f"{run}/sinks/sessions", f"{run}/checkpoints/sessions")
     runner.run_together(spark, [q])
     return spark.read.parquet(f"{run}/sinks/sessions")

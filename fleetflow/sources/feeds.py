@@ -7,8 +7,6 @@ timestampType``. Online, the same columns come from the Kafka source.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetflow import schemas
@@ -67,7 +65,6 @@ def topic_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if location.endswith(".parquet"):
-        # A single file: stream its folder, filtered to that file name.
-        folder, name = posixpath.split(location)
-        return reader.option("pathGlobFilter", name).parquet(folder)
+        # Given as a pattern, a recorded table may be one file as well as a folder of files.
+        location = f"{location[:-1]}[t]"
     return reader.parquet(location)

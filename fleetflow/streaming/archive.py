@@ -37,7 +37,8 @@ def start_archive(rows: DataFrame, path: str, checkpoint: str, available_now: bo
 
 def start_lake_archive(spark: SparkSession, transport: str, sources: dict[str, str], lake_root: str,
                        checkpoint_root: str, available_now: bool = True,
-                       observe: bool = False) -> dict[str, StreamingQuery]:
+                       observe: bool = False,
+                       max_files_per_trigger: int | None = None) -> dict[str, StreamingQuery]:
     """Archive both topics at once, one query and checkpoint per table.
 
     ``sources`` maps ``gps`` / ``rides`` to a topic location (bootstrap
@@ -49,7 +50,7 @@ def start_lake_archive(spark: SparkSession, transport: str, sources: dict[str, s
     topics = {"gps": schemas.GPS_TOPIC, "rides": schemas.RIDES_TOPIC}
     out = {}
     for kind, location in sources.items():
-        records = topic_stream(spark, transport, topics[kind], location)
+        records = topic_stream(spark, transport, topics[kind], location, max_files_per_trigger)
         if observe:
             records = observe_ingest(records, kind)
         table = BRONZE_TABLES[kind]

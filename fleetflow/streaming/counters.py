@@ -8,10 +8,11 @@ micro-batch; ``CounterTotals`` adds them up across batches and restarts.
 from __future__ import annotations
 
 import threading
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from fleetflow import schemas
 from fleetflow.sources.codec import parse_payload
@@ -39,10 +40,15 @@ def observe_ingest(records: DataFrame, kind: str) -> DataFrame:
 
 
 class CounterTotals(StreamingQueryListener):
-    """Sums observed counters of every progress event, by observation name."""
+    """Sums observed counters of every progress event, by observation name.
+
+    A query's own ``recentProgress`` forgets all but its latest reports, so
+    totals of a long run have to be kept as the reports come.
+    """
 
     def __init__(self) -> None:
-        self._lock = threading.Lock()
+        self._changed = threading.Condition()
+        self._ended: set[str] = set()
         self.totals: dict[str, dict[str, int]] = {}
 
     def onQueryStarted(self, event) -> None:
@@ -50,7 +56,7 @@ class CounterTotals(StreamingQueryListener):
 
     def onQueryProgress(self, event) -> None:
         metrics = event.progress.observedMetrics or {}
-        with self._lock:
+        with self._changed:
             for name, row in metrics.items():
                 acc = self.totals.setdefault(name, {})
                 for k, v in row.asDict().items():
@@ -60,16 +66,13 @@ class CounterTotals(StreamingQueryListener):
         pass
 
     def onQueryTerminated(self, event) -> None:
-        pass
-
-
-def progress_totals(progress, name: str) -> dict[str, int]:
-    """Sum one observation's counters over a query's progress reports."""
-    acc: dict[str, int] = {}
-    for p in progress:
-        row = (p.observedMetrics or {}).get(name)
-        if row is None:
-            continue
-        for k, v in row.asDict().items():
-            acc[k] = acc.get(k, 0) + (v or 0)
-    return acc
+        with self._changed:
+            self._ended.add(str(event.runId))
+            self._changed.notify_all()
+
+    def wait_for(self, queries: Iterable[StreamingQuery], timeout: float = 300.0) -> None:
+        """Return once the last report of every ended query is in; raise after ``timeout`` seconds."""
+        runs = {str(q.runId) for q in queries}
+        with self._changed:
+            if not self._changed.wait_for(lambda: runs <= self._ended, timeout):
+                raise TimeoutError("streaming queries have not reported their end")

@@ -23,9 +23,10 @@ def test_decoding_reads_only_the_payload_column(spark):
     assert "ReadSchema: struct<value:binary>" in p
 
 
-def test_band_join_is_keyed_by_zone_and_bucket(spark):
-    p = _plan(batch.zone_match_recent(spark, f"{data_dir()}/sf0.001"))
-    assert "SortMergeJoin" in p or "BroadcastHashJoin" in p or "ShuffledHashJoin" in p
+def test_nearest_driver_reduces_pings_before_its_windows(spark):
+    p = _plan(batch.nearest_driver_match(spark, f"{data_dir()}/sf0.001"))
+    below = p[p.rindex("Window ["):]
+    assert "partial_min(best" in below
 
 
 def test_lake_date_filter_prunes_partitions(spark, scratch):

@@ -8,7 +8,7 @@ from fleetflow.plans import batch, reference, streams
 
 BATCH = [n for n in reference.names() if hasattr(batch, n)]
 STREAMS = [n for n in reference.names() if hasattr(streams, n)]
-JSON_VALUED = {"surge_detection_stream", "driver_matching_stream"}
+JSON_VALUED = {"surge_detection_stream"}
 
 
 def _check(spark, fn, name, folder):

@@ -3,27 +3,32 @@
 Ids, zones and payloads written here are made up for the tests.
 """
 
-from datetime import datetime, timezone
+import shutil
+import tempfile
+from datetime import datetime
+from pathlib import Path
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from fleetflow import schemas
-from fleetflow.operators import matching, surge
-from fleetflow.plans import inputs
+from fleetflow.operators import surge
+from fleetflow.plans import batch, inputs, streams
 from fleetflow.sources import feeds
-from fleetflow.sources.codec import decode_gps, decode_rides
-from fleetflow.streaming import archive, runner
+from fleetflow.sources.codec import decode_rides
+from fleetflow.streaming import archive, counters, runner, silver
 from fleetflow.streaming import matching as smatching
 from fleetflow.streaming import surge as ssurge
-from fleetflow.streaming.topics import read_messages, read_sink_messages
-from records import write_records
+from fleetflow.streaming.topics import MESSAGE, read_messages
+from records import records
 
 
 def _split_copy(spark, src, dst, parts):
     """Copy a record table into ``parts`` files, split by offset order."""
     df = spark.read.parquet(src).withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("partition", "offset")))
+        Window.orderBy("partition", "offset")))
     for i in range(1, parts + 1):
         df.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{dst}/part={i}")
 
@@ -40,7 +45,6 @@ def test_surge_stream_restart_equals_batch(spark, scratch):
     _split_copy(spark, feeds.table_path(root, "gps_feed"), f"{scratch}/all/gps", 4)
     _split_copy(spark, feeds.table_path(root, "ride_feed"), f"{scratch}/all/rides", 4)
     # First run sees two parts of each topic, the restart sees all four.
-    import shutil
     for t in ("gps", "rides"):
         for i in (1, 2):
             shutil.copytree(f"{scratch}/all/{t}/part={i}", f"{scratch}/in/{t}/part={i}")
@@ -52,15 +56,14 @@ def test_surge_stream_restart_equals_batch(spark, scratch):
     _surge_run(spark, f"{scratch}/in/gps", f"{scratch}/in/rides", topic, ck)
     final = ssurge.latest_per_key(ssurge.decoded_alerts(read_messages(spark, topic)))
     got = {(r.zone, r.ride_requests, r.active_drivers) for r in final.collect()}
-    batch = surge.surge_alerts(surge.demand_supply_one_pass(inputs.rides(spark, root), inputs.gps(spark, root)))
-    assert got == set(map(tuple, batch.collect()))
+    want = surge.surge_alerts(surge.demand_supply_one_pass(inputs.rides(spark, root), inputs.gps(spark, root)))
+    assert got == set(map(tuple, want.collect()))
     assert read_messages(spark, topic).select("batch_id").distinct().count() >= 2
 
 
 def test_archive_restart_takes_only_new_records(spark, scratch):
     root = f"{data_dir()}/sf0.001"
     _split_copy(spark, feeds.table_path(root, "ride_feed"), f"{scratch}/all", 2)
-    import shutil
     shutil.copytree(f"{scratch}/all/part=1", f"{scratch}/in/part=1")
 
     def run():
@@ -77,78 +80,101 @@ def test_archive_restart_takes_only_new_records(spark, scratch):
     assert got == want
 
 
-def test_matching_stream_with_late_ping_equals_batch(spark, scratch):
-    t0 = int(datetime(2026, 3, 2, 8, tzinfo=timezone.utc).timestamp())
-    batch1_pings = [{"driver_id": "d1", "zone": "z1", "lat": 1.0, "lon": 2.0, "timestamp": t0 + 10},
-                    {"driver_id": "d2", "zone": "z1", "lat": 1.5, "lon": 2.5, "timestamp": t0 - 4000}]
-    batch1_rides = [{"ride_id": "r1", "pickup_zone": "z1", "dropoff_zone": "z2", "status": "requested", "timestamp": t0 + 20},
-                    {"ride_id": "r2", "pickup_zone": "z2", "dropoff_zone": None, "status": "requested", "timestamp": t0 + 30}]
-    # A ping sent before r1 but delivered one batch later, and a request an hour on.
-    batch2_pings = [{"driver_id": "d3", "zone": "z1", "lat": 1.1, "lon": 2.1, "timestamp": t0 + 5},
-                    {"driver_id": "d4", "zone": "z2", "lat": 3.0, "lon": 4.0, "timestamp": t0 + 30}]
-    batch2_rides = [{"ride_id": "r3", "pickup_zone": "z1", "dropoff_zone": "z1", "status": "requested", "timestamp": t0 + 3605}]
-    write_records(spark, f"{scratch}/gps/batch=1", schemas.GPS_TOPIC, batch1_pings)
-    write_records(spark, f"{scratch}/rides/batch=1", schemas.RIDES_TOPIC, batch1_rides)
-    write_records(spark, f"{scratch}/gps/batch=2", schemas.GPS_TOPIC, batch2_pings, 10)
-    write_records(spark, f"{scratch}/rides/batch=2", schemas.RIDES_TOPIC, batch2_rides, 10)
-    rides = feeds.topic_stream(spark, "files", schemas.RIDES_TOPIC, f"{scratch}/rides", 1)
-    gps = feeds.topic_stream(spark, "files", schemas.GPS_TOPIC, f"{scratch}/gps", 1)
-    q = smatching.start_publish_matches(smatching.match_messages(smatching.stream_zone_match(rides, gps)),
-                                        f"{scratch}/topic", f"{scratch}/ck")
-    runner.run_together(spark, [q])
-    got = sorted(r.key + "/" + r.value for r in read_sink_messages(spark, f"{scratch}/topic").collect())
-    allr = decode_rides(spark.read.parquet(f"{scratch}/rides"))
-    allg = decode_gps(spark.read.parquet(f"{scratch}/gps"))
-    want_pairs = matching.zone_match(inputs.as_requests(allr), inputs.as_pings(allg))
-    want = sorted(r.key + "/" + r.value for r in smatching.match_messages(want_pairs).collect())
-    assert got == want
-    assert {g.split("/")[0] for g in got} == {"r1", "r2", "r3"}
-
-
-def test_stream_nearest_driver_equals_batch_on_closed_requests(spark):
-    from fleetflow.plans import batch, streams
-    root = f"{data_dir()}/sf0.001"
-    s = {tuple(r) for r in streams.stream_nearest_driver(spark, root).collect()}
-    b = {tuple(r) for r in batch.nearest_driver_match(spark, root).collect()}
-    assert s <= b
-    newest = spark.read.parquet(feeds.table_path(root, "ride_feed"))
-    closed_before = max(r[3] for r in b) - 14 * 3600
-    assert {r for r in b if r[3] < closed_before} <= s
-    assert newest.count() > 0
-
-
-def test_stream_sessions_equal_batch_sessions_once_closed(spark):
-    from fleetflow.plans import batch, streams
-    root = f"{data_dir()}/sf0.01"
-    s = {tuple(r) for r in streams.driver_online_sessions_stream(spark, root).collect()}
-    b = {tuple(r) for r in batch.driver_online_sessions(spark, root).collect()}
-    assert s <= b
-    last = max(r[2] for r in b)
-    from datetime import timedelta
-    assert {r for r in b if r[2] < last - timedelta(hours=14)} <= s
+@pytest.fixture(scope="module")
+def daily(spark):
+    """Both feeds as five files in order of arrival; the first ones hold made-up times far in the future."""
+    root, source = tempfile.mkdtemp(prefix="fleetflow-daily-"), f"{data_dir()}/sf0.01"
+    ahead = (2147483648, 1772500000000)
+    pings = [{"driver_id": "d1", "zone": "midtown", "lat": 1.0, "lon": 2.0, "timestamp": t} for t in ahead]
+    events = [{"ride_id": "r1", "pickup_zone": "midtown", "status": "requested", "timestamp": t} for t in ahead]
+    for name, topic, wrong in (("gps_feed", schemas.GPS_TOPIC, pings), ("ride_feed", schemas.RIDES_TOPIC, events)):
+        rows = spark.read.parquet(feeds.table_path(source, name)).withColumn("part", F.ntile(5).over(Window.orderBy("timestamp")))
+        for part in range(1, 6):
+            taken = rows.filter(F.col("part") == part).drop("part")
+            if part == 1:
+                taken = taken.unionByName(records(spark, topic, wrong, 10**9))
+            taken.coalesce(1).write.mode("append").parquet(feeds.table_path(root, name))
+    feeds.zones(spark, source).write.parquet(feeds.table_path(root, "zones"))
+    return root
+
+
+FIRST, CLOSED = datetime(2026, 3, 1), datetime(2026, 3, 15)
+
+
+def test_stream_silver_keeps_every_row_after_a_wrong_clock(spark, daily):
+    got = streams.stream_silver_dedup(spark, daily, 1)
+    want = streams.silver_lake_build(spark, daily)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+@pytest.mark.parametrize("stream, table, time", [
+    (streams.stream_surge_trends, batch.surge_trends_hourly, "window_start"),
+    (streams.driver_online_sessions_stream, batch.driver_online_sessions, "session_end"),
+    (streams.stream_nearest_driver, batch.nearest_driver_match, "ride_ts"),
+])
+def test_windows_over_several_batches_equal_the_batch_answer(spark, daily, stream, table, time):
+    want = table(spark, daily)
+    at = F.timestamp_seconds(time) if time == "ride_ts" else F.col(time)
+    closed = at.between(F.lit(FIRST), F.lit(CLOSED))
+    got = stream(spark, daily, 1).select(*want.columns).filter(closed)
+    assert got.count() > 500
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.filter(closed).collect()))
+
+
+def test_restarted_matching_loses_and_repeats_nothing(spark, daily, scratch):
+    zones = feeds.zones(spark, daily)
+
+    def run(parts):
+        for name in ("gps_feed", "ride_feed"):
+            files = sorted(Path(feeds.table_path(daily, name)).glob("*.parquet"), key=lambda f: f.stat().st_mtime)
+            Path(scratch, name).mkdir(exist_ok=True)
+            for file in files[parts]:
+                shutil.copy2(file, Path(scratch, name))
+        rides = feeds.topic_stream(spark, "files", schemas.RIDES_TOPIC, f"{scratch}/ride_feed", 1)
+        gps = feeds.topic_stream(spark, "files", schemas.GPS_TOPIC, f"{scratch}/gps_feed", 1)
+        nearest = smatching.stream_nearest_driver(silver.timely_stream(rides, "rides"), silver.timely_stream(gps, "gps"), zones)
+        runner.run_together(spark, [smatching.start_publish_matches(
+            smatching.match_messages(nearest), f"{scratch}/topic", f"{scratch}/matching")])
+        lines = smatching.dispatch_feed(spark.readStream.schema(MESSAGE).parquet(f"{scratch}/topic"))
+        runner.run_together(spark, [ssurge.start_consumer(lines, f"{scratch}/log", f"{scratch}/dispatch")])
+
+    run(slice(0, 2))
+    run(slice(2, 5))
+    want = smatching.dispatch_feed(smatching.match_messages(streams.stream_nearest_driver(spark, daily)))
+    assert sorted(map(repr, spark.read.parquet(f"{scratch}/log").collect())) == sorted(map(repr, want.collect()))
+
+
+def test_counters_outlast_the_recent_reports(spark, daily):
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
+    try:
+        got = {r.topic: r.processed_messages for r in streams.ingest_counters(spark, daily, 1).collect()}
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert got == {schemas.GPS_TOPIC: feeds.gps_records(spark, daily).count(),
+                   schemas.RIDES_TOPIC: feeds.ride_records(spark, daily).count()}
 
 
 def test_ingest_counters_sum_over_batches_and_restart(spark, scratch):
-    import shutil
 
-    from fleetflow.streaming import counters
     root = f"{data_dir()}/sf0.001"
     _split_copy(spark, feeds.table_path(root, "ride_feed"), f"{scratch}/all", 3)
     shutil.copytree(f"{scratch}/all/part=1", f"{scratch}/in/part=1")
     shutil.copytree(f"{scratch}/all/part=2", f"{scratch}/in/part=2")
-    totals = {}
+    reports = counters.CounterTotals()
+    spark.streams.addListener(reports)
 
     def run():
         recs = counters.observe_ingest(
             feeds.topic_stream(spark, "files", schemas.RIDES_TOPIC, f"{scratch}/in", 1), "rides")
         q = archive.start_archive(archive.bronze_rows(recs, "rides"), f"{scratch}/lake", f"{scratch}/ck")
         runner.run_together(spark, [q])
-        for k, v in counters.progress_totals(q.recentProgress, counters.observation_name("rides")).items():
-            totals[k] = totals.get(k, 0) + v
+        reports.wait_for([q])
 
     run()
     shutil.copytree(f"{scratch}/all/part=3", f"{scratch}/in/part=3")
     run()
+    spark.streams.removeListener(reports)
+    totals = reports.totals[counters.observation_name("rides")]
     decoded = decode_rides(feeds.ride_records(spark, root))
     assert totals["processed_messages"] == decoded.count()
     assert totals["requested_rides"] == decoded.filter(F.col("status") == "requested").count()
