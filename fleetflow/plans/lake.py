@@ -37,11 +37,14 @@ def quoted(name: str) -> str:
 def register_tables(spark: SparkSession, root: str, tables: Sequence[str], database: str | None = None) -> list[str]:
     """Register each ``root/<table>`` Parquet folder as an external table, partitions included.
 
-    Re-registering replaces the catalog entry only; the files stay.
+    Re-registering replaces the catalog entry only; the files stay. A table or
+    view of that name that isn't external is never replaced: the call raises.
     """
     names = []
     for t in tables:
         name = f"{quoted(database)}.{quoted(t)}" if database else quoted(t)
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{root}/{t}'")
         cols = spark.table(name).columns
