@@ -36,9 +36,6 @@ def bucket_start(seconds: Column, width: int) -> Column:
     return F.when(valid_epoch(seconds), F.timestamp_seconds(floor_to(seconds, width)))
 
 
-def epoch_micros(ts: Column) -> Column:
-    return F.unix_micros(ts)
-
 
 def micros_bucket_start(ts: Column, width_seconds: int) -> Column:
     """Start of the UTC-aligned window of a timestamp column."""

@@ -79,13 +79,6 @@ def encode_keyed_json(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def decode_json_value(df: DataFrame, schema: StructType, value: str = "value") -> DataFrame:
-    """Parse published JSON message values back into columns."""
-    others = [c for c in df.columns if c != value]
-    return df.select(
-        *others, F.from_json(F.col(value), schema, STRICT_JSON).alias("_msg")
-    ).select(*others, *[F.col("_msg")[f.name].alias(f.name) for f in schema.fields])
-
 
 def decode_gps(records: DataFrame, fields: Sequence[str] | None = None,
                keep: Sequence[str] | Mapping[str, str] = ()) -> DataFrame:
