@@ -98,6 +98,13 @@ def _hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mixed((sums[end] - sums[start]) * _power(_INVERSE, len(sums))[start])
 
 
+def runs(data: np.ndarray, start: np.ndarray, end: np.ndarray, letters: np.ndarray = FOLDED) -> np.ndarray:
+    """A hash of the bytes ``start`` to ``end`` (exclusive), for many runs at once."""
+    sums = np.zeros(len(data) + 1, _U)
+    np.cumsum(letters[data] * _power(_BASE, len(data)), out=sums[1:])
+    return _hashes(sums, start, end)
+
+
 def heads(found: Words, size: int) -> np.ndarray:
     """A hash of the first ``size`` bytes of each word, which inflected forms share."""
     return _hashes(found.sums, found.start, np.minimum(found.end, found.start + size))

@@ -6,7 +6,6 @@ import zlib
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,16 +132,34 @@ def test_repeated_lines_stay_once(documents, empty):
     assert repeated_lines.without_repeated_lines(empty).count() == 0
 
 
-def test_lines_within_two_simhash_bits_are_repeats(spark):
-    pairs = [(passage(seed, 120), passage(seed, 120) + " tail") for seed in range(200, 230)]
-    (block,) = repeated_lines.blocks(pa.array([t for pair in pairs for t in pair]))
-    bits = repeated_lines.line_keys(*block)["simhash"].view(np.uint64)
-    close = [i for i in range(len(pairs)) if int(bits[2 * i] ^ bits[2 * i + 1]).bit_count() <= 2]
-    rows = [(2 * i + j, text) for i, pair in enumerate(pairs) for j, text in enumerate(pair)]
-    found = repeated_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
-    removed = {r.doc_id for r in found.collect()}
-    assert len(close) > 10 and {2 * i + 1 for i in close} <= removed
-    assert all(doc % 2 for doc in removed)
+def removed_lines(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: r.lines for r in repeated_lines.repeated_lines(rows).collect()}
+
+
+def test_lines_with_a_word_more_are_repeats(spark):
+    texts = [passage(seed, 120) + tail for seed in range(200, 230) for tail in ("", " tail")]
+    assert removed_lines(spark, texts) == {i: [0] for i in range(1, 60, 2)}
+
+
+def test_most_lines_with_replaced_words_are_repeats(spark):
+    random = np.random.default_rng(11)
+    texts = []
+    for i in range(300):
+        words = passage(1000 + i, 8 + i % 43).split()
+        edited = list(words)
+        for at in random.choice(len(words), max(1, len(words) // 10), replace=False):
+            edited[at] = "other"
+        texts += [" ".join(words), "\t * " + " * ".join(edited)]  # marks and blanks don't count
+    close = set()
+    for i in range(0, 600, 2):
+        a, b = (repeated_lines._plain(t) for t in texts[i : i + 2])
+        if 100 * repeated_lines.edit_distance(a, b) <= 15 * max(len(a), len(b)):
+            close.add(i + 1)
+    found = removed_lines(spark, texts)
+    assert len(close) > 200 and len(close & set(found)) >= 0.9 * len(close) and set(found) <= close
+
+
 
 
 def test_contamination_marks_benchmark_words(spark, documents, empty):
