@@ -31,9 +31,9 @@ def bucket_groups(
     many members of one bucket are still in different groups, further stars
     follow, each around another member chosen at random. What is left apart is
     compared with each other, so the stars cost no link: all of it if it is
-    little, else within the finer buckets that ``rekey`` gives ``members``. By
-    default those are pairs of buckets, of which similar items share many. There,
+    little, else within the finer buckets that ``rekey`` gives ``members``. There,
     ``rest`` bounds how much of an item can overlap with others it first meets there.
+    Without ``rekey`` the buckets stay as they are.
     """
     hubs = members.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("hub"), F.count("*").alias("size"))
     shared = stored(members.join(hubs.filter("size > 1"), "bucket").select("bucket", "id", "n", "hub"), "buckets")
@@ -54,7 +54,9 @@ def bucket_groups(
         found = stored(confirm(stars), "confirmed")
         groups = stored(components(_as_links(groups).union(found)), "groups")
         if found.count() * LEAST_YIELD < stars.count():
-            apart = _still_apart((rekey or _sharing_two)(_still_apart(apart.drop("group"), groups)), groups)
+            apart = _still_apart(apart.drop("group"), groups)
+            if rekey:
+                apart = _still_apart(rekey(apart), groups)
             break
 
     apart = stored(apart, "apart")
@@ -75,14 +77,6 @@ def _as_links(groups: DataFrame) -> DataFrame:
     return groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
 
 
-def _sharing_two(members: DataFrame) -> DataFrame:
-    """The same items in one bucket for every two buckets that an item is in."""
-    held = members.groupBy("id", "n").agg(F.sort_array(F.collect_set("bucket")).alias("own"))
-    first = held.select("id", "n", "own", F.posexplode("own").alias("at", "one"))
-    both = F.explode(F.slice("own", F.col("at") + 2, F.size("own")))
-    return first.select("id", "n", "one", both.alias("two")).select(F.xxhash64("one", "two").alias("bucket"), "id", "n", F.col("n").alias("rest"))
-
-
 def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The members, with their ``group``, of the buckets whose members are in several groups.
 

@@ -160,6 +160,17 @@ def test_most_lines_with_replaced_words_are_repeats(spark):
     assert len(close) > 200 and len(close & set(found)) >= 0.9 * len(close) and set(found) <= close
 
 
+def test_crowded_buckets_lose_no_similar_lines(spark, monkeypatch):
+    monkeypatch.setattr(star_links, "PAIRS_PER_MEMBER", -1)
+    monkeypatch.setattr(star_links, "LEAST_YIELD", 0.001)
+    # All lines start alike. The two of a pair have nothing else in common that is as long as a run.
+    texts = []
+    for i in range(40):
+        words = [f"{w}{i}" for w in passage(300 + i, 30).split()]
+        edited = [w if at % 3 else w[:-1] + "x" for at, w in enumerate(words)]
+        texts += ["the same first words " + " ".join(w) for w in (words, edited)]
+    assert removed_lines(spark, texts) == {i: [0] for i in range(1, 80, 2)}
+
 
 
 def test_contamination_marks_benchmark_words(spark, documents, empty):
