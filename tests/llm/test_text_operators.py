@@ -172,6 +172,11 @@ def test_crowded_buckets_lose_no_similar_lines(spark, monkeypatch):
     assert removed_lines(spark, texts) == {i: [0] for i in range(1, 80, 2)}
 
 
+def test_short_lines_repeat_exactly(spark):
+    unspaced = "これは空白のない長い一行の文章です"
+    texts = ["Share\n---\n\nC++\n" + unspaced, "  Share \n***\n\nC\n" + unspaced + "。", "---\nshare"]
+    assert removed_lines(spark, texts) == {1: [0, 4], 2: [0]}
+
 
 def test_contamination_marks_benchmark_words(spark, documents, empty):
     items = [(1, passage(2, 60)), (1, passage(2, 60)), (2, "a b c d"), (3, None), (None, "one"), (4, "")]
