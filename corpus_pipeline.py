@@ -16,23 +16,25 @@ from fleetflow.llm.tables import stored
 from fleetflow.session import new_run_folder
 
 
-def _keeping(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``verdicts``."""
-    return docs.join(verdicts.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is not in ``rejected``; rows without id stay."""
+    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return _keeping(docs, toxicity.toxicity(docs, labels).filter("predicted = 0"))
+    return _without(docs, toxicity.toxicity(docs, labels).filter("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _keeping(docs, near_duplicates.near_duplicates(docs).filter("kept"))
+    """One document of each group, and one row of each document; rows without id stay."""
+    left = _without(docs, near_duplicates.near_duplicates(docs).filter("not kept"))
+    return left.filter("doc_id is not null").dropDuplicates(["doc_id"]).union(docs.filter("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _keeping(docs, contamination.contamination(docs, benchmark).filter("not contaminated"))
+    return _without(docs, contamination.contamination(docs, benchmark).filter("contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetflow.llm import (
     chat_windows,
     contamination,
@@ -22,6 +23,7 @@ from fleetflow.llm import (
     token_store,
     toxicity,
 )
+from fleetflow.llm.tables import stored
 
 DOCUMENTS = "doc_id long, text string, source string, hash string, bucket string"
 WORDS = [f"w{i}" for i in range(400)]
@@ -227,3 +229,19 @@ def test_chat_windows_learn_each_answer_once(spark):
     assert [t for new, _ in read for t in new] == [(role, text) for _, _, role, text in turns[:41]]
     assert [t for _, learnt in read for t in learnt] == [text for _, _, role, text in turns[:41] if role == "assistant"]
     assert windows.filter("conv_id = 6").count() == 1
+
+
+
+def test_corpus_stages_keep_rows_without_id_and_one_of_repeated_rows(spark, scratch):
+    rows = [(None, passage(1, 50), "a"), (None, None, None), (1, passage(2, 50), "a"), (1, passage(2, 50), "a")]
+    rows += [(2, passage(2, 50), "a"), (3, None, "a"), (4, passage(3, 50), None), (None, passage(4, 50), "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, passage(3, 50))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    left = []
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, scratch), "stage")
+        left.append(sorted((r.doc_id for r in docs.select("doc_id").collect()), key=lambda i: i or 0))
+    none = [None] * 3
+    assert left[:3] == [[*none, 1, 1, 2, 3, 4], [*none, 1, 3, 4], [*none, 1, 3]]
+    assert left[3] == left[4] and set(left[3]) <= {None, 1, 3}
