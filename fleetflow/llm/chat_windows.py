@@ -12,7 +12,7 @@ Wherever a text holds ``<|`` itself, a backslash goes between the two characters
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from typing import NamedTuple
 
@@ -84,16 +84,19 @@ def spans(tokens: list[int], has_system: bool, budget: int = BUDGET, history: in
     return out
 
 
-def format_conversation(turns: list[tuple[str, str]], tokens: list[int]) -> Iterator[dict]:
-    """The windows of one conversation of ``(role, text)`` turns."""
+def format_conversation(turns: list[tuple[str, str]], count: Callable[[str], int]) -> Iterator[dict]:
+    """The windows of one conversation of ``(role, text)`` turns; ``count`` gives the tokens of a text."""
     has_system = turns[0][0] == "system"
-    for number, span in enumerate(spans(tokens, has_system)):
+    written = [(f"{TURN}{_role_line(role)}\n", escape(said)) for role, said in turns]
+    # Where two turns meet, their marks may merge into other tokens than at the ends of a text.
+    meeting = count(f"{TURN}a\n{END}{TURN}a\n{END}") - 2 * count(f"{TURN}a\n{END}")
+    tokens = [count(f"{head}{body}{END}") + meeting for head, body in written]
+    for number, span in enumerate(spans(tokens, has_system, BUDGET + meeting)):
         shown = [*([0] if has_system and span.start else []), *range(span.history, span.stop)]
         parts, loss, length = [], [], 0
         for i in shown:
-            role, said = turns[i]
-            head, body = f"{TURN}{_role_line(role)}\n", escape(said)
-            if role == "assistant" and i >= span.start:
+            head, body = written[i]
+            if turns[i][0] == "assistant" and i >= span.start:
                 loss.append({"start": length + len(head), "stop": length + len(head) + len(body)})
             parts += [head, body, END]
             length += len(head) + len(body) + len(END)
@@ -101,7 +104,7 @@ def format_conversation(turns: list[tuple[str, str]], tokens: list[int]) -> Iter
             "window": number,
             "text": "".join(parts),
             "repeated": len(shown) - (span.stop - span.start),
-            "n_tokens": int(sum(tokens[i] for i in shown)),
+            "n_tokens": int(sum(tokens[i] for i in shown)) - meeting,
             "loss": loss,
         }
 
@@ -124,7 +127,7 @@ def chat_windows(conversations: DataFrame, model_file: str | None = None) -> Dat
     ``conversations(conv_id, turn, role, text)`` has a row per turn. Turns of a
     conversation come in order of ``turn``, null first, then role and text;
     repeated rows stay. Null roles and texts are empty. Rows without conv_id form
-    one conversation. Tokens are counted with ``model_file`` (by default as in
+    one conversation. Tokens are those of the written window, marks included, counted with ``model_file`` (by default as in
     ``count_tokens``). One task reads a conversation in turn order and holds no
     other at the same time.
     """
@@ -134,7 +137,7 @@ def chat_windows(conversations: DataFrame, model_file: str | None = None) -> Dat
         count = counter(path).count
         for conv_id, rows in groupby(_rows(batches), lambda r: r["conv_id"]):
             turns = [(r["role"] or "", r["text"] or "") for r in rows]
-            windows = format_conversation(turns, [count(text) for _, text in turns])
+            windows = format_conversation(turns, count)
             yield pa.RecordBatch.from_pylist([{"conv_id": conv_id} | w for w in windows], schema=WINDOW_ARROW)
 
     ordered = (

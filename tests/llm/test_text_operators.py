@@ -231,6 +231,14 @@ def test_chat_windows_learn_each_answer_once(spark):
     assert windows.filter("conv_id = 6").count() == 1
 
 
+def test_windows_of_short_turns_keep_the_budget_as_written(spark):
+    # Made-up turns.
+    turns = [(1, i, ("user", "assistant")[i % 2], ("fine <|end|>", "and you? ", "")[i % 3]) for i in range(900)]
+    windows = chat_windows.chat_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    count = token_counts.counter(token_counts.model_path()).count
+    assert len(windows) > 2
+    assert all(w.n_tokens == count(w.text) <= chat_windows.BUDGET for w in windows)
+
 
 def test_corpus_stages_keep_rows_without_id_and_one_of_repeated_rows(spark, scratch):
     rows = [(None, passage(1, 50), "a"), (None, None, None), (1, passage(2, 50), "a"), (1, passage(2, 50), "a")]
