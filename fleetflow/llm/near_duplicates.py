@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetflow.llm.star_links import bucket_groups
+from fleetflow.llm.star_links import bucket_groups, shared_buckets
 from fleetflow.llm.tables import stored
 from fleetflow.llm.words import blocks, mixed, words
 
@@ -103,28 +103,25 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of texts whose shingle sets are similar enough."""
+    """Pairs whose ascending shingle sets are similar enough."""
     for batch in batches:
-        sides = [
-            [s for data, bounds in blocks(batch.column(k)) for s in shingle_sets(data, bounds)] for k in (2, 3)
-        ]
         keep = []
-        for a, b in zip(*sides, strict=True):
-            both = len(np.intersect1d(a, b, assume_unique=True))
+        for a, b in zip(batch.column(2), batch.column(3), strict=True):
+            a, b = a.values.to_numpy(), b.values.to_numpy()
+            at = np.searchsorted(a, b)
+            both = np.count_nonzero(a[np.minimum(at, len(a) - 1)] == b)
             keep.append(100 * both >= SIMILAR_PERCENT * (len(a) + len(b) - both))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose full sets overlap by at least ``SIMILAR_PERCENT``."""
-    first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return (
-        pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long")
-    )
+    first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
+    second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "of_a", "of_b").mapInArrow(_similar, "a long, b long")
 
 
-def _by_rarest_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
+def _by_rarest_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
     """A bucket for each of the rarest shingles of every member.
 
     Let all sets list their shingles in one order. Sets that overlap by
@@ -134,8 +131,7 @@ def _by_rarest_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
     together. Common are those of more than one in ``COMMON`` sets, of which
     there are at most ``COMMON`` times as many as an average set has shingles.
     """
-    ids = members.select("id").distinct()
-    own = stored(texts.join(ids, texts["doc_id"] == ids["id"], "left_semi").mapInArrow(_with_sets, "id long, shingles array<long>"), "sets")
+    own = stored(sets.join(members.select("id").distinct(), "id", "left_semi"), "sets")
     times = own.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("times"))
     common = np.array(times.filter(F.col("times") > own.count() / COMMON).collect(), np.int64).reshape(-1, 2)
     common = common[np.argsort(common[:, 0])]
@@ -165,8 +161,11 @@ def _by_rarest_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [s.view(np.int64) for data, bounds in blocks(batch.column(1)) for s in shingle_sets(data, bounds)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
+        done = 0
+        for data, bounds in blocks(batch.column(1)):
+            sets = pa.array([np.sort(s.view(np.int64)) for s in shingle_sets(data, bounds)], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(sets)), sets], names=["id", "shingles"])
+            done += len(sets)
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -193,7 +192,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"), F.col("n_shingles").cast("int").alias("n"))
         .distinct()
     )
-    found = bucket_groups(members, lambda pairs: _confirmed(pairs, texts), SIMILAR_PERCENT, lambda rest: _by_rarest_shingles(rest, texts))
+    shared = stored(shared_buckets(members), "buckets")
+    near = texts.join(shared.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sets = stored(near.mapInArrow(_with_sets, "id long, shingles array<long>").dropDuplicates(["id"]), "sets")
+    found = bucket_groups(shared, lambda pairs: _confirmed(pairs, sets), SIMILAR_PERCENT, lambda rest: _by_rarest_shingles(rest, sets))
     named = classes.join(found, classes["class_id"] == found["node"], "left").select(
         "set_hash", F.coalesce("component", "class_id").alias("component_id")
     )

@@ -5,61 +5,64 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetflow.llm.components import components
 from fleetflow.llm.tables import stored
 
-# With at most so many open pairs for each member of the open buckets, all of them are compared.
-PAIRS_PER_MEMBER = 2
+# In buckets of at most so many members, all of them are compared.
+FEW = 8
 # Stars end when fewer than one in so many of their pairs is a link.
 LEAST_YIELD = 200
 
 
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """The rows of ``members(bucket, id, n)`` whose bucket has other members, and how many items each meets (``met``)."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    met = F.sum("size").over(Window.partitionBy("id"))
+    return members.join(sizes, "bucket").select("bucket", "id", "n", met.alias("met"))
+
+
 def bucket_groups(
-    members: DataFrame, confirm: Callable[[DataFrame], DataFrame], percent: int, rekey: Callable[[DataFrame], DataFrame] | None = None
+    shared: DataFrame, confirm: Callable[[DataFrame], DataFrame], percent: int, rekey: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
     """``node, component`` for every item that a confirmed link touches.
 
-    ``members(bucket bigint, id bigint, n int)`` says which items share a bucket
-    and how large each is; sizes further apart than ``percent`` can't be similar.
-    ``confirm`` keeps the pairs ``a, b`` that really are.
-
-    Each member of a bucket is first compared with the bucket's least member
-    only: a star, so a bucket gives fewer candidates than it has members. While
-    many members of one bucket are still in different groups, further stars
-    follow, each around another member chosen at random. What is left apart is
-    compared with each other, so the stars cost no link: all of it if it is
-    little, else within the finer buckets that ``rekey`` gives ``members``. There,
-    ``rest`` bounds how much of an item can overlap with others it first meets there.
-    Without ``rekey`` the buckets stay as they are.
+    ``shared(bucket bigint, id bigint, n int, met bigint)``, as ``shared_buckets``
+    gives it, says which items share a bucket and how large each is; sizes further
+    apart than ``percent`` can't be similar. ``confirm`` keeps the pairs ``a, b``
+    that really are.
+
+    Each member of a bucket is first compared with one other only: a star, so a
+    bucket gives fewer candidates than it has members. Its hub is the member that
+    meets most others in all its buckets, as the text that the others were copied
+    from does. While many members of a bucket are still in different groups and stars
+    keep finding links, further ones follow there, each around a member chosen at random.
+    What is left apart is compared with each other, so the stars cost no link: in
+    buckets of few members as they are, in others within the finer buckets that
+    ``rekey`` gives. There, ``rest`` bounds how much of an item can overlap with
+    others it first meets there. Without ``rekey`` the buckets stay as they are.
     """
-    hubs = members.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("hub"), F.count("*").alias("size"))
-    shared = stored(members.join(hubs.filter("size > 1"), "bucket").select("bucket", "id", "n", "hub"), "buckets")
-    stars = _pairs(shared.filter("id <> hub.id"), F.col("hub.id"), F.col("hub.n"), percent)
-    groups = stored(components(stored(confirm(stars), "confirmed")), "groups")
-
-    apart = shared.select("bucket", "id", "n", F.col("n").alias("rest"))
+    apart = shared.withColumns({"rest": F.col("n"), "group": F.col("id")})
+    few, groups = None, None
     for turn in count():
-        apart = stored(_still_apart(apart.drop("group"), groups), "apart")
-        within = apart.groupBy("bucket", "group").agg(F.count("*").alias("n")).groupBy("bucket")
-        crossing = within.agg(F.expr("(sum(n) * sum(n) - sum(n * n)) / 2").alias("pairs"))
-        if (crossing.agg(F.sum("pairs")).first()[0] or 0) <= PAIRS_PER_MEMBER * apart.count():
-            break
-        order = F.xxhash64(F.lit(turn), "bucket", "id")
-        hubs = apart.groupBy("bucket").agg(F.min(F.struct(order, "id", "n", "group")).alias("hub"))
-        stars = _pairs(apart.join(hubs, "bucket").filter("group <> hub.group"), F.col("hub.id"), F.col("hub.n"), percent)
-        stars = stored(stars, "stars")
+        order = F.xxhash64(F.lit(turn), "id") if turn else F.col("met")
+        hubs = apart.groupBy("bucket").agg(F.max(F.struct(order, "id", "n", "group")).alias("hub"))
+        stars = apart.join(hubs, "bucket").filter("group <> hub.group")
+        stars = stored(_pairs(stars, F.col("hub.id"), F.col("hub.n"), percent), "stars")
         found = stored(confirm(stars), "confirmed")
-        groups = stored(components(_as_links(groups).union(found)), "groups")
+        groups = stored(components(_as_links(groups).union(found) if groups else found), "groups")
+        left = stored(_still_apart(apart, groups), "apart")
+        small = left.filter(F.col("size") <= FEW)
+        few, apart = few.union(small) if few else small, left.filter(F.col("size") > FEW)
+        if apart.isEmpty():
+            break
         if found.count() * LEAST_YIELD < stars.count():
-            apart = _still_apart(apart.drop("group"), groups)
-            if rekey:
-                apart = _still_apart(rekey(apart), groups)
+            apart = stored(_still_apart(rekey(apart), groups), "apart") if rekey else apart
             break
 
-    apart = stored(apart, "apart")
+    apart = apart.union(_still_apart(few, groups))
     other = apart.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "group", "rest")])
     enough = f"{100 + percent} * least(rest, other_rest) >= {percent} * (n + other_n)"
     rest = apart.join(other, "bucket").filter(f"id < other_id and group <> other_group and {enough}")
@@ -78,7 +81,7 @@ def _as_links(groups: DataFrame) -> DataFrame:
 
 
 def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members, with their ``group``, of the buckets whose members are in several groups.
+    """The members, with their ``group`` and the bucket's ``size``, of the buckets whose members are in several groups.
 
     An item's group is looked up once, not for each of its buckets.
     """
@@ -88,5 +91,5 @@ def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
         .select("id", "n", F.coalesce("component", "id").alias("group"), F.explode("held").alias("held"))
         .select("held.bucket", "id", "n", "held.rest", "group")
     )
-    split = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    return placed.join(split.select("bucket"), "bucket")
+    split = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size"))
+    return placed.join(split.filter("low < high").select("bucket", "size"), "bucket")

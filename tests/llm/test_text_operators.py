@@ -86,7 +86,7 @@ def test_near_duplicates_match_all_pairs(documents, empty):
 
 
 def test_leftovers_are_compared_by_their_rarest_shingles(spark, monkeypatch):
-    monkeypatch.setattr(star_links, "PAIRS_PER_MEMBER", -1)
+    monkeypatch.setattr(star_links, "FEW", 1)
     shared = passage(9, 60)
     texts = [f"{shared} {passage(100 + i // 2, 12 + 3 * (i % 5))} z{i % 2}" for i in range(40)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -163,7 +163,7 @@ def test_most_lines_with_replaced_words_are_repeats(spark):
 
 
 def test_crowded_buckets_lose_no_similar_lines(spark, monkeypatch):
-    monkeypatch.setattr(star_links, "PAIRS_PER_MEMBER", -1)
+    monkeypatch.setattr(star_links, "FEW", 1)
     monkeypatch.setattr(star_links, "LEAST_YIELD", 0.001)
     # All lines start alike. The two of a pair have nothing else in common that is as long as a run.
     texts = []
