@@ -26,7 +26,8 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS, ROWS = 36, 5
 BINS = BANDS * ROWS
-COMMON = 50
+CELLS = 1 << 20
+BITS = 1 << 24
 
 _U = np.uint64
 _PLACES = mixed(np.arange(1, max(SHINGLE_WORDS, ROWS) + 1, dtype=_U)) | _U(1)
@@ -103,49 +104,51 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose ascending shingle sets are similar enough."""
+    """Pairs of texts whose shingle sets are similar enough."""
     for batch in batches:
+        sides = [
+            [s for data, bounds in blocks(batch.column(k)) for s in shingle_sets(data, bounds)] for k in (2, 3)
+        ]
         keep = []
-        for a, b in zip(batch.column(2), batch.column(3), strict=True):
-            a, b = a.values.to_numpy(), b.values.to_numpy()
-            at = np.searchsorted(a, b)
-            both = np.count_nonzero(a[np.minimum(at, len(a) - 1)] == b)
+        for a, b in zip(*sides, strict=True):
+            both = len(np.intersect1d(a, b, assume_unique=True))
             keep.append(100 * both >= SIMILAR_PERCENT * (len(a) + len(b) - both))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose full sets overlap by at least ``SIMILAR_PERCENT``."""
-    first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-    second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "of_a", "of_b").mapInArrow(_similar, "a long, b long")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = texts.join(ids, "id", "left_semi")
+    first = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
+    second = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long")
 
 
-def _by_rarest_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _by_rarest_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
     """A bucket for each of the rarest shingles of every member.
 
     Let all sets list their shingles in one order. Sets that overlap by
     ``SIMILAR_PERCENT`` share at least that much of either one, so the first
     shingle they share comes early in both, with enough left behind it (``rest``)
-    for the overlap. Common shingles come last, so common passages bring no sets
-    together. Common are those of more than one in ``COMMON`` sets, of which
-    there are at most ``COMMON`` times as many as an average set has shingles.
+    for the overlap. Any order will do; rare shingles come first, so that common
+    passages bring no sets together. How often a shingle occurs is read off a table
+    of ``CELLS`` counts, which shingles share by their hash.
     """
-    own = stored(sets.join(members.select("id").distinct(), "id", "left_semi"), "sets")
-    times = own.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("times"))
-    common = np.array(times.filter(F.col("times") > own.count() / COMMON).collect(), np.int64).reshape(-1, 2)
-    common = common[np.argsort(common[:, 0])]
+    own = texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_with_sets, "id long, shingles array<long>")
+    own = stored(own, "sets")
+    cell = F.explode(F.transform("shingles", lambda x: F.pmod(x, F.lit(CELLS))))
+    counts = own.select(cell.alias("cell")).groupBy("cell").agg(F.count("*").alias("times")).toArrow()
+    times = np.zeros(CELLS, np.int64)
+    times[counts["cell"].to_numpy()] = counts["times"].to_numpy()
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, shingles in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 found = shingles.values.to_numpy()
-                at = np.searchsorted(common[:, 0], found)
-                known = np.append(common[:, 0], 0)[at] == found
-                often = np.where(known & (at < len(common)), np.append(common[:, 1], 0)[at], 0)
                 n = len(found)
                 reach = n - -(-SIMILAR_PERCENT * n // 100) + 1
-                chosen = found[np.lexsort((found, often))][:reach]
+                chosen = found[np.lexsort((found, times[found % CELLS]))][:reach]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(chosen),
@@ -161,11 +164,20 @@ def _by_rarest_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        done = 0
-        for data, bounds in blocks(batch.column(1)):
-            sets = pa.array([np.sort(s.view(np.int64)) for s in shingle_sets(data, bounds)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(sets)), sets], names=["id", "shingles"])
-            done += len(sets)
+        sets = [s.view(np.int64) for data, bounds in blocks(batch.column(1)) for s in shingle_sets(data, bounds)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
+
+
+def _likely(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose id may be in ``ids``: all that are, and few others while ``BITS`` are many to the ids.
+
+    The table of marks has at most ``BITS / 64`` rows. It spares most other texts the
+    shuffle of an exact join.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(BITS))
+    word, mark = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    marks = ids.groupBy(word.alias("word")).agg(F.bit_or(mark).alias("marks"))
+    return texts.join(F.broadcast(marks), word == F.col("word")).filter(F.col("marks").bitwiseAND(mark) != 0).drop("word", "marks")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -181,22 +193,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         texts.mapInArrow(_sketches, "doc_id long, n_shingles long, set_hash binary, bands array<long>"), "sketches"
     )
     # Equal sets: one representative each.
-    classes = stored(
-        sketches.filter("set_hash is not null and doc_id is not null")
-        .groupBy("set_hash")
-        .agg(F.min("doc_id").alias("class_id")),
-        "classes",
-    )
-    members = (
-        sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-        .select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"), F.col("n_shingles").cast("int").alias("n"))
-        .distinct()
-    )
+    held = F.struct("doc_id", F.col("n_shingles").cast("int").alias("n"), "bands")
+    classes = sketches.filter("set_hash is not null and doc_id is not null").groupBy("set_hash").agg(F.min(held).alias("held"))
+    classes = stored(classes.select("set_hash", F.col("held.doc_id").alias("class_id"), "held.n", "held.bands"), "classes")
+    members = classes.select(F.explode("bands").alias("bucket"), F.col("class_id").alias("id"), "n")
     shared = stored(shared_buckets(members), "buckets")
-    near = texts.join(shared.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = stored(near.mapInArrow(_with_sets, "id long, shingles array<long>").dropDuplicates(["id"]), "sets")
-    found = bucket_groups(shared, lambda pairs: _confirmed(pairs, sets), SIMILAR_PERCENT, lambda rest: _by_rarest_shingles(rest, sets))
-    named = classes.join(found, classes["class_id"] == found["node"], "left").select(
+    near = _likely(texts.withColumnRenamed("doc_id", "id"), shared).join(shared.select("id").distinct(), "id")
+    near = stored(near.dropDuplicates(["id"]), "near-texts")
+    found = bucket_groups(shared, lambda pairs: _confirmed(pairs, near), SIMILAR_PERCENT, lambda rest: _by_rarest_shingles(rest, near))
+    named = classes.select("set_hash", "class_id").join(found, F.col("class_id") == F.col("node"), "left").select(
         "set_hash", F.coalesce("component", "class_id").alias("component_id")
     )
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
