@@ -1,5 +1,5 @@
 -- Decoded and silver views of the recorded topics, for DuckDB over tables
--- gps_feed, ride_feed and zones. Queries continue this WITH list.
+-- gps_feed, ride_feed, match_feed and zones. Queries continue this WITH list.
 WITH
 gps_text AS (
   SELECT topic, "partition", "offset", "timestamp" AS record_ts, "value" AS payload,
@@ -110,3 +110,22 @@ trends_hourly AS (
          CASE WHEN is_surge THEN CAST(printf('%.1f', ride_requests / greatest(active_drivers, 1)::DOUBLE) AS DOUBLE) END AS multiplier
   FROM flags_hourly
 )
+,
+matched AS (
+  SELECT CAST(floor(epoch("timestamp")) AS BIGINT) AS start_ts,
+    NULLIF(regexp_replace(CASE WHEN json_type(js, '$.ride_id') = 'VARCHAR' THEN json_extract_string(js, '$.ride_id') END, '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '') AS ride_id,
+    NULLIF(regexp_replace(CASE WHEN json_type(js, '$.driver_id') = 'VARCHAR' THEN json_extract_string(js, '$.driver_id') END, '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '') AS driver_id
+  FROM (SELECT "timestamp", CASE WHEN json_valid(decode("value")) THEN decode("value") END AS js FROM match_feed)
+  WHERE json_type(js) = 'OBJECT'
+),
+last_match AS (
+  SELECT ride_id, driver_id, start_ts,
+         row_number() OVER (PARTITION BY ride_id ORDER BY start_ts DESC, driver_id DESC) AS n
+  FROM matched WHERE ride_id IS NOT NULL AND driver_id IS NOT NULL
+),
+driven AS (
+  SELECT m.ride_id, m.driver_id, m.start_ts, min(s."timestamp") AS end_ts
+  FROM last_match m JOIN silver_rides s ON s.ride_id = m.ride_id AND s.status = 'completed'
+       AND s."timestamp" > m.start_ts AND s."timestamp" <= m.start_ts + 14400
+  WHERE m.n = 1 GROUP BY ALL
+)

@@ -35,6 +35,10 @@ def ride_records(spark: SparkSession, root: str) -> DataFrame:
     return read_records(spark, table_path(root, "ride_feed"))
 
 
+def match_records(spark: SparkSession, root: str) -> DataFrame:
+    return read_records(spark, table_path(root, "match_feed"))
+
+
 def zones(spark: SparkSession, root: str) -> DataFrame:
     return read_zones(spark, table_path(root, "zones"))
 

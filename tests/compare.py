@@ -12,7 +12,7 @@ import duckdb
 def duckdb_views(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ("gps_feed", "ride_feed", "zones"):
+    for t in ("gps_feed", "ride_feed", "match_feed", "zones"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
 

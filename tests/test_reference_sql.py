@@ -4,9 +4,10 @@ import pytest
 
 from compare import duckdb_views, multiset_diff, rows_of_duckdb, rows_of_spark
 from conftest import data_dir
-from fleetflow.plans import batch, reference, streams
+from fleetflow.plans import batch, reference, rides, streams
 
 BATCH = [n for n in reference.names() if hasattr(batch, n)]
+RIDES = [n for n in reference.names() if hasattr(rides, n)]
 STREAMS = [n for n in reference.names() if hasattr(streams, n)]
 JSON_VALUED = {"surge_detection_stream"}
 
@@ -30,6 +31,12 @@ def test_batch_job_matches_reference_sql(spark, name, folder):
     _check(spark, getattr(batch, name), name, folder)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", RIDES)
+def test_ride_table_matches_reference_sql(spark, name, folder):
+    _check(spark, getattr(rides, name), name, folder)
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_job_matches_reference_sql(spark, name):
     _check(spark, getattr(streams, name), name, "odd")
