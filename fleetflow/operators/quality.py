@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetflow import schemas
 from fleetflow.functions.time import micros_bucket_start, micros_date, valid_epoch
-from fleetflow.sources.codec import is_strict_object, parse_payload, payload_schema
+from fleetflow.sources.codec import is_strict_object, parse_payload, payload_field, payload_schema
 
 DELIVERY_KEY = ("topic", "partition", "value", "timestamp")
 
@@ -46,13 +46,14 @@ def decode_quality(records: DataFrame, kind: str) -> DataFrame:
         id_col, zone_col = "ride_id", "pickup_zone"
     groups = delivery_groups(records)
     p = parse_payload(F.col("value"), sch)
+    sender, zone = (payload_field(F.col("value"), p, sch[c]) for c in (id_col, zone_col))
     n = F.col("copies")
     per_group = groups.select(
         "topic", "copies",
         # Only a payload without an id can be malformed; the strict parse runs for those alone.
-        F.when(p[id_col].isNull(), ~is_strict_object(F.col("value"))).otherwise(F.lit(False)).alias("malformed"),
-        p[id_col].isNull().alias("no_id"),
-        p[zone_col].isNull().alias("no_zone"),
+        F.when(sender.isNull(), ~is_strict_object(F.col("value"))).otherwise(F.lit(False)).alias("malformed"),
+        sender.isNull().alias("no_id"),
+        zone.isNull().alias("no_zone"),
         p["timestamp"].isNull().alias("no_ts"),
     )
 

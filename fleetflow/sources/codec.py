@@ -5,8 +5,10 @@ case-sensitive name against a fixed schema; a value whose JSON type does not
 fit its field (a quoted number, a fraction or an out-of-range integer for
 ``timestamp``) reads as null while the other fields stay; unknown fields are
 ignored. Anything that is not one strict JSON object reads as all fields
-null. Spark's own JSON reader does all of this once single quotes and
-NaN/Infinity literals are switched off.
+null. Spark's own JSON reader does most of this once single quotes and
+NaN/Infinity literals are switched off. It also takes an object that other text
+follows, and the JSON text of a value that isn't a string as a string; only
+payloads and values that may be such a case are looked at a second time.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetflow import schemas
 
@@ -37,9 +39,31 @@ def payload_schema(schema: StructType, fields: Sequence[str] | None = None) -> S
     return StructType([f for f in schema.fields if f.name in wanted])
 
 
+# Text that could be the JSON form of a number, an array, an object or a boolean.
+_LIKE_JSON = r"^([-0-9\[{]|true$|false$)"
+
+
+def _one_object(text: Column) -> Column:
+    """False when the text doesn't start with an object or has more behind it; it may still be malformed."""
+    space = F.lit(" \t\r\n")
+    ends_first = F.instr(text, "}") == F.length(F.rtrim(text, space))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.startswith(F.ltrim(text, space), F.lit("{")) & (ends_first | F.coalesce(alone, F.lit(False)))
+
+
 def parse_payload(value: Column, schema: StructType) -> Column:
-    """Struct column of the payload fields; a null struct only for empty text."""
-    return F.from_json(value.cast("string"), schema, STRICT_JSON)
+    """Struct column of the payload fields; a null struct for what isn't one object."""
+    text = value.cast("string")
+    return F.when(_one_object(text), F.from_json(text, schema, STRICT_JSON))
+
+
+def payload_field(value: Column, payload: Column, field: StructField) -> Column:
+    """A field of a parsed payload; text only if it was sent as a string."""
+    found = payload[field.name]
+    if field.dataType != StringType():
+        return found
+    sent = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value.cast("string")), f"$.{field.name}", "variant"))
+    return F.when(~found.rlike(_LIKE_JSON), found).when(sent == "STRING", found)
 
 
 def decode(
@@ -58,16 +82,17 @@ def decode(
     pairs = keep.items() if isinstance(keep, Mapping) else [(k, k) for k in keep]
     carried = [F.col(src).alias(out) for out, src in pairs]
     payload = parse_payload(F.col("value"), sch).alias("_payload")
-    return records.select(*carried, payload).select(
+    return records.select(*carried, payload, F.col("value").alias("_value")).select(
         *[out for out, _ in pairs],
-        *[F.col("_payload")[f.name].alias(f.name) for f in sch.fields],
+        *[payload_field(F.col("_value"), F.col("_payload"), f).alias(f.name) for f in sch.fields],
     )
 
 
 def is_strict_object(value: Column) -> Column:
     """True when the payload bytes are one strict JSON object (RFC 8259)."""
-    v = F.try_parse_json(value.cast("string"))
-    return F.coalesce(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), F.lit(False))
+    text = value.cast("string")
+    kind = F.schema_of_variant(F.try_parse_json(text))
+    return F.coalesce(_one_object(text) & F.startswith(kind, F.lit("OBJECT")), F.lit(False))
 
 
 def encode_keyed_json(df: DataFrame, key: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from fleetflow import schemas
-from fleetflow.sources.codec import parse_payload
+from fleetflow.sources.codec import parse_payload, payload_field
 
 COUNTER_NAMES = ("processed_messages", "decoded_rows", "requested_rides")
 
@@ -23,7 +23,7 @@ COUNTER_NAMES = ("processed_messages", "decoded_rows", "requested_rides")
 def _counters(kind: str):
     sch = schemas.GPS_PING if kind == "gps" else schemas.RIDE_EVENT
     p = parse_payload(F.col("value"), sch)
-    decoded = F.greatest(*[p[f.name].isNotNull() for f in sch.fields])
+    decoded = F.greatest(*[payload_field(F.col("value"), p, f).isNotNull() for f in sch.fields])
     cols = [F.count(F.lit(1)).alias("processed_messages"), F.count_if(decoded).alias("decoded_rows")]
     if kind == "rides":
         cols.append(F.count_if(F.coalesce(p["status"] == "requested", F.lit(False))).alias("requested_rides"))
