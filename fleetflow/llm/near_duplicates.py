@@ -26,7 +26,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS, ROWS = 36, 5
 BINS = BANDS * ROWS
-CELLS = 1 << 20
+CELLS = 1 << 18
 BITS = 1 << 24
 
 _U = np.uint64
