@@ -94,6 +94,18 @@ def ingest_counters(spark: SparkSession, root: str, max_files_per_trigger: int |
         rows, "topic STRING, processed_messages BIGINT, decoded_rows BIGINT, requested_rides BIGINT")
 
 
+def ingest_counter_history(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Records, decoded rows and ride requests of each topic and date, with running totals."""
+    run = new_run_folder(spark, "counter-history")
+    rides, gps = _streams(spark, root, max_files_per_trigger)
+    logs = {"rides": f"{run}/counters/rides", "gps": f"{run}/counters/gps"}
+    runner.run_together(spark, [
+        counters.start_counter_log(records, kind, logs[kind], f"{run}/checkpoints/{kind}")
+        for kind, records in (("rides", rides), ("gps", gps))
+    ])
+    return counters.counter_history(spark, *logs.values())
+
+
 # --- silver and gold lake builds ------------------------------------------------------
 
 

@@ -2,19 +2,22 @@
 
 ``DataFrame.observe`` computes the counters inside the job that writes the
 output, so there is no second pass. A streaming query reports them per
-micro-batch; ``CounterTotals`` adds them up across batches and restarts.
+micro-batch; ``CounterTotals`` adds them up while its process lives. A counter
+log stores them with each micro-batch instead, so that totals outlast restarts.
 """
 
 from __future__ import annotations
 
 import threading
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from fleetflow import schemas
+from fleetflow.functions.time import micros_date
 from fleetflow.sources.codec import parse_payload, payload_field
 
 COUNTER_NAMES = ("processed_messages", "decoded_rows", "requested_rides")
@@ -76,3 +79,33 @@ class CounterTotals(StreamingQueryListener):
         with self._changed:
             if not self._changed.wait_for(lambda: runs <= self._ended, timeout):
                 raise TimeoutError("streaming queries have not reported their end")
+
+
+COUNTER_LOG = ("topic string, batch_date date, processed_messages long, decoded_rows long, requested_rides long, "
+               "batch_id long")
+
+
+def start_counter_log(records: DataFrame, kind: str, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Store the counters of each micro-batch, by UTC date of the records, under ``path``.
+
+    A batch that runs again after a failure replaces its own counters.
+    """
+    topic = schemas.GPS_TOPIC if kind == "gps" else schemas.RIDES_TOPIC
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        counted = batch.groupBy(micros_date(F.col("timestamp")).alias("batch_date")).agg(*_counters(kind))
+        counted = counted.withColumn("topic", F.lit(topic)).coalesce(1)
+        counted.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    w = records.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.start()
+
+
+def counter_history(spark: SparkSession, *paths: str) -> DataFrame:
+    """Counters per topic and date from counter logs, with running totals over the dates so far."""
+    totals = dict(zip(COUNTER_NAMES, ("total_messages", "total_decoded", "total_requested"), strict=True))
+    logs = [spark.read.schema(COUNTER_LOG).parquet(path) for path in paths]
+    daily = reduce(DataFrame.union, logs).groupBy("topic", "batch_date").agg(*[F.sum(c).alias(c) for c in COUNTER_NAMES])
+    so_far = Window.partitionBy("topic").orderBy("batch_date").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select("*", *[F.sum(c).over(so_far).alias(total) for c, total in totals.items()])
