@@ -1,4 +1,8 @@
-"""Groups of similar items from shared buckets, without comparing all pairs of a bucket."""
+"""Groups of similar items from shared buckets, without comparing all pairs of a bucket.
+
+Tables with a row per bucket grow with the input, so they are merged in and never
+broadcast, even while they are small: the driver would have to hold them.
+"""
 
 from __future__ import annotations
 
@@ -21,7 +25,7 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     """The rows of ``members(bucket, id, n)`` whose bucket has other members, and how many items each meets (``met``)."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     met = F.sum("size").over(Window.partitionBy("id"))
-    return members.join(sizes, "bucket").select("bucket", "id", "n", met.alias("met"))
+    return members.join(sizes.hint("merge"), "bucket").select("bucket", "id", "n", met.alias("met"))
 
 
 def bucket_groups(
@@ -49,7 +53,7 @@ def bucket_groups(
     for turn in count():
         order = F.xxhash64(F.lit(turn), "id") if turn else F.col("met")
         hubs = apart.groupBy("bucket").agg(F.max(F.struct(order, "id", "n", "group")).alias("hub"))
-        stars = apart.join(hubs, "bucket").filter("group <> hub.group")
+        stars = apart.join(hubs.hint("merge"), "bucket").filter("group <> hub.group")
         stars = stored(_pairs(stars, F.col("hub.id"), F.col("hub.n"), percent), "stars")
         found = stored(confirm(stars), "confirmed")
         groups = stored(components(_as_links(groups).union(found) if groups else found), "groups")
@@ -92,4 +96,4 @@ def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
         .select("held.bucket", "id", "n", "held.rest", "group")
     )
     split = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size"))
-    return placed.join(split.filter("low < high").select("bucket", "size"), "bucket")
+    return placed.join(split.filter("low < high").select("bucket", "size").hint("merge"), "bucket")
