@@ -13,7 +13,7 @@ shape Spark accepts on two streams.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetflow.functions.fares import fare_message, fare_multiplier, fare_multiplier_text
@@ -154,6 +154,33 @@ def surge_trends_hourly(rides: DataFrame, gps: DataFrame) -> DataFrame:
     return surge_trends(rides, gps, SECONDS_PER_HOUR)
 
 
+def trailing_balance(rides: DataFrame, gps: DataFrame, span_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
+    """``timestamp, zone, ride_requests, active_drivers`` of the span up to each second with a request.
+
+    Both ends of the span count. Events are first counted per zone and second;
+    each second then enters its own block of time and the next one, so a window
+    partition holds at most two spans of seconds, however busy its zone is.
+    """
+    r = rides.select("ride_id", "pickup_zone", "status", "timestamp")
+    g = gps.select("driver_id", "zone", "timestamp")
+    seconds = tagged_balance_inputs(r, g, extra=("timestamp",)).groupBy("timestamp", "zone").agg(*balance_aggregates())
+    own = floor_to(F.col("timestamp"), span_seconds)
+    span = Window.partitionBy("zone", "block").orderBy("timestamp").rangeBetween(-span_seconds, 0)
+    summed = seconds.withColumn("block", F.explode(F.array(own, own + span_seconds))).withColumns(
+        {c: F.sum(c).over(span) for c in ("ride_requests", "supply", "ping_rows")}
+    )
+    return finish_balance(summed.filter(F.col("block") == own), keys=("timestamp",))
+
+
+def ride_fares(rides: DataFrame, gps: DataFrame) -> DataFrame:
+    """Every silver request with its zone's balance of the hour before it and the fare multiplier, 1.0 outside a surge."""
+    rates = surge_flags(trailing_balance(rides, gps))
+    requests = requested_rides(rides).select("ride_id", "pickup_zone", "dropoff_zone", F.col("timestamp").alias("ride_ts"))
+    return requests.join(rates, (requests["pickup_zone"] == rates["zone"]) & (requests["ride_ts"] == rates["timestamp"])).select(
+        *requests.columns, "ride_requests", "active_drivers", F.coalesce("multiplier", F.lit(1.0)).alias("multiplier")
+    )
+
+
 def zone_surge_stats(trends: DataFrame) -> DataFrame:
     """Per zone: windows with demand, surging windows, windows without supply,
     total requests and peak multiplier."""
@@ -172,8 +199,6 @@ def surge_episodes(hourly: DataFrame) -> DataFrame:
     The hourly trends table has one row per zone and hour, so each zone's
     partition is bounded by the hours covered, not by the event volume.
     """
-    from pyspark.sql import Window
-
     s = hourly.filter(F.col("is_surge")).withColumn("h", (F.unix_seconds("window_start") / 3600).cast("long"))
     w = Window.partitionBy("zone").orderBy("h")
     s = s.withColumn("run", F.col("h") - F.row_number().over(w))
@@ -188,8 +213,6 @@ def surge_episodes(hourly: DataFrame) -> DataFrame:
 
 def top_surge_zones_daily(hourly: DataFrame, top: int = 3) -> DataFrame:
     """For each UTC day the ``top`` zones by peak hourly multiplier (ties by zone)."""
-    from pyspark.sql import Window
-
     day = F.date_from_unix_date(F.floor(F.unix_seconds("window_start") / 86400).cast("int"))
     peaks = (
         hourly.filter(F.col("is_surge"))

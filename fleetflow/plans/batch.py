@@ -140,6 +140,11 @@ def surge_trends_hourly(spark: SparkSession, root: str) -> DataFrame:
     return surge.surge_trends_hourly(inputs.silver_rides(spark, root), inputs.silver_gps(spark, root))
 
 
+def ride_fare_multipliers(spark: SparkSession, root: str) -> DataFrame:
+    """What each ride request costs, from the demand and supply of its zone in the hour before."""
+    return surge.ride_fares(inputs.silver_rides(spark, root), inputs.silver_gps(spark, root))
+
+
 def zone_surge_stats(spark: SparkSession, root: str) -> DataFrame:
     return surge.zone_surge_stats(surge_trends_daily(spark, root))
 

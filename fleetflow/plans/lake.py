@@ -10,11 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetflow.functions.time import SECONDS_PER_HOUR, floor_to, micros_date
 from fleetflow.operators import demand, drivers, matching, silver, surge
 from fleetflow.plans import inputs
+from fleetflow.schemas import GPS_FIELDS, RIDE_FIELDS
 
 BRONZE = ("gps_data", "rides_data")
 SILVER = ("silver_gps", "silver_rides")
@@ -133,6 +135,13 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
+def _in_partitions_of(rows: DataFrame, partition_col: str) -> Column:
+    """True for a table's rows in the partitions that ``rows`` fall into; the others are not read."""
+    touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
+    held = F.col(partition_col)
+    return held.isin([t for t in touched if t is not None]) | (held.isNull() & F.lit(None in touched))
+
+
 def merge_new_rows(spark: SparkSession, table_path: str, rows: DataFrame, keys: Sequence[str],
                    partition_col: str = "event_date") -> None:
     """Append to a partitioned table only the rows whose key it does not hold yet.
@@ -140,10 +149,7 @@ def merge_new_rows(spark: SparkSession, table_path: str, rows: DataFrame, keys:
     Only the partitions that ``rows`` fall into are read from the table.
     """
     rows = rows.dropDuplicates(list(keys))
-    existing = spark.read.parquet(table_path).select(partition_col, *keys)
-    touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
-    held = F.col(partition_col)
-    existing = existing.filter(held.isin([t for t in touched if t is not None]) | (held.isNull() & F.lit(None in touched)))
+    existing = spark.read.parquet(table_path).select(partition_col, *keys).filter(_in_partitions_of(rows, partition_col))
     on = _null_safe_on(rows, existing, [partition_col, *keys])
     new = rows.join(existing, on, "left_anti")
     new.write.mode("append").partitionBy(partition_col).parquet(table_path)
@@ -151,15 +157,17 @@ def merge_new_rows(spark: SparkSession, table_path: str, rows: DataFrame, keys:
 
 def upsert_rows(spark: SparkSession, table_path: str, rows: DataFrame, keys: Sequence[str],
                 partition_col: str, staging_path: str) -> None:
-    """Insert new keys and replace changed rows; untouched partitions are not rewritten.
+    """Insert new keys and replace changed rows; untouched partitions are neither read nor rewritten.
 
     Changed or new rows are found by comparing all columns null-safely. Only
     partitions holding such rows are rebuilt: their unchanged rows plus the
     incoming ones are staged in ``staging_path`` (a new folder), then written
     over those partitions with dynamic partition overwrite.
     """
-    current = spark.read.parquet(table_path)
     cols = rows.columns
+    rows.write.parquet(f"{staging_path}/incoming")
+    rows = spark.read.schema(rows.schema).parquet(f"{staging_path}/incoming")
+    current = spark.read.parquet(table_path).filter(_in_partitions_of(rows, partition_col))
     changed = rows.join(current.select(*cols), _null_safe_on(rows, current, cols), "left_anti")
     touched = changed.select(partition_col).distinct()
     keep_old = (
@@ -168,7 +176,36 @@ def upsert_rows(spark: SparkSession, table_path: str, rows: DataFrame, keys: Seq
         .select(*cols)
     )
     incoming = rows.join(touched, partition_col, "left_semi").select(*cols)
-    keep_old.unionByName(incoming).write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
+    keep_old.unionByName(incoming).write.mode("overwrite").partitionBy(partition_col).parquet(f"{staging_path}/partitions")
+    staged = spark.read.schema(rows.schema).parquet(f"{staging_path}/partitions")
     replaced = staged.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     replaced.partitionBy(partition_col).parquet(table_path)
+
+
+def touched_hourly_trends(spark: SparkSession, lake_root: str, new_rides: DataFrame, new_gps: DataFrame) -> DataFrame:
+    """Hourly surge trends of only those hours and zones that new silver events fall into.
+
+    They are computed from the silver partitions of those events' dates.
+    """
+    hour = floor_to(F.col("timestamp"), SECONDS_PER_HOUR).alias("hour")
+    events = new_rides.select("event_date", hour, F.col("pickup_zone").alias("zone")).union(new_gps.select("event_date", hour, "zone"))
+    touched = events.distinct()
+    dates = _in_partitions_of(touched, "event_date")
+    touched = touched.select("hour", F.col("zone").alias("touched_zone"))
+
+    def affected(table: str, zone: str) -> DataFrame:
+        held = spark.read.parquet(f"{lake_root}/{table}").filter(dates)
+        return held.join(touched, (floor_to(held["timestamp"], SECONDS_PER_HOUR) == touched["hour"]) & (held[zone] == touched["touched_zone"]), "left_semi")
+
+    return surge.surge_trends_hourly(affected("silver_rides", "pickup_zone"), affected("silver_gps", "zone"))
+
+
+def add_events(spark: SparkSession, lake_root: str, new_rides: DataFrame, new_gps: DataFrame, staging_path: str) -> None:
+    """Merge new silver events into the lake and bring ``surge_trends_hourly`` up to date with them.
+
+    A run that was cut short can be repeated with the same events.
+    """
+    merge_new_rows(spark, f"{lake_root}/silver_rides", new_rides, RIDE_FIELDS)
+    merge_new_rows(spark, f"{lake_root}/silver_gps", new_gps, GPS_FIELDS)
+    trends = touched_hourly_trends(spark, lake_root, new_rides, new_gps).withColumn("window_date", micros_date(F.col("window_start")))
+    upsert_rows(spark, f"{lake_root}/surge_trends_hourly", trends, ("window_start", "zone"), "window_date", staging_path)

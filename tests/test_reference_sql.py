@@ -4,7 +4,7 @@ import pytest
 
 from compare import duckdb_views, multiset_diff, rows_of_duckdb, rows_of_spark
 from conftest import data_dir
-from fleetflow.plans import batch, reference, rides, streams
+from fleetflow.plans import audit, batch, reference, rides, streams
 
 BATCH = [n for n in reference.names() if hasattr(batch, n)]
 RIDES = [n for n in reference.names() if hasattr(rides, n)]
@@ -40,3 +40,8 @@ def test_ride_table_matches_reference_sql(spark, name, folder):
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_job_matches_reference_sql(spark, name):
     _check(spark, getattr(streams, name), name, "odd")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_reconciliation_matches_reference_sql(spark, folder):
+    _check(spark, audit.lake_reconciliation, "lake_reconciliation", folder)
