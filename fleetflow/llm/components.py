@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetflow.llm.tables import stored
+from fleetflow.llm.tables import stored, unsent
 
 
 def _hung_on_least(links: DataFrame, both_ways: bool) -> DataFrame:
@@ -20,10 +20,10 @@ def _hung_on_least(links: DataFrame, both_ways: bool) -> DataFrame:
             links.select(F.col("b").alias("node"), F.col("a").alias("near"))
         )
         least = sides.groupBy("node").agg(F.least(F.min("near"), F.first("node")).alias("least"))
-        moved = sides.filter("near > node").join(least, "node").select(F.col("near").alias("b"), F.col("least").alias("a"))
+        moved = sides.filter("near > node").join(unsent(least), "node").select(F.col("near").alias("b"), F.col("least").alias("a"))
     else:
         least = links.groupBy("b").agg(F.min("a").alias("least"))
-        joined = links.join(least, "b")
+        joined = links.join(unsent(least), "b")
         moved = joined.select(F.col("a").alias("b"), F.col("least").alias("a")).union(
             least.select("b", F.col("least").alias("a"))
         )

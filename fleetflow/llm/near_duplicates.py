@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.llm.star_links import bucket_groups, shared_buckets
-from fleetflow.llm.tables import stored
+from fleetflow.llm.tables import stored, unsent
 from fleetflow.llm.words import blocks, mixed, words
 
 SHINGLE_WORDS = 5
@@ -119,10 +119,10 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose full sets overlap by at least ``SIMILAR_PERCENT``."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = texts.join(ids, "id", "left_semi")
+    texts = texts.join(unsent(ids), "id", "left_semi")
     first = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long")
+    return pairs.join(unsent(first), "a").join(unsent(second), "b").select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long")
 
 
 def _by_rarest_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def _by_rarest_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
     passages bring no sets together. How often a shingle occurs is read off a table
     of ``CELLS`` counts, which shingles share by their hash.
     """
-    own = texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_with_sets, "id long, shingles array<long>")
+    own = texts.join(unsent(members.select("id").distinct()), "id", "left_semi").mapInArrow(_with_sets, "id long, shingles array<long>")
     own = stored(own, "sets")
     cell = F.explode(F.transform("shingles", lambda x: F.pmod(x, F.lit(CELLS))))
     counts = own.select(cell.alias("cell")).groupBy("cell").agg(F.count("*").alias("times")).toArrow()
@@ -198,16 +198,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     classes = stored(classes.select("set_hash", F.col("held.doc_id").alias("class_id"), "held.n", "held.bands"), "classes")
     members = classes.select(F.explode("bands").alias("bucket"), F.col("class_id").alias("id"), "n")
     shared = stored(shared_buckets(members), "buckets")
-    near = _likely(texts.withColumnRenamed("doc_id", "id"), shared).join(shared.select("id").distinct(), "id")
+    near = _likely(texts.withColumnRenamed("doc_id", "id"), shared).join(unsent(shared.select("id").distinct()), "id")
     near = stored(near.dropDuplicates(["id"]), "near-texts")
     found = bucket_groups(shared, lambda pairs: _confirmed(pairs, near), SIMILAR_PERCENT, lambda rest: _by_rarest_shingles(rest, near))
-    named = classes.select("set_hash", "class_id").join(found, F.col("class_id") == F.col("node"), "left").select(
+    named = classes.select("set_hash", "class_id").join(unsent(found), F.col("class_id") == F.col("node"), "left").select(
         "set_hash", F.coalesce("component", "class_id").alias("component_id")
     )
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return (
         sketches.select("doc_id", "n_shingles", "set_hash")
-        .join(named, "set_hash", "left")
+        .join(unsent(named), "set_hash", "left")
         .select("doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )

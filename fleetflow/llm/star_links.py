@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetflow.llm.components import components
-from fleetflow.llm.tables import stored
+from fleetflow.llm.tables import stored, unsent
 
 # In buckets of at most so many members, all of them are compared.
 FEW = 8
@@ -21,7 +21,7 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     """The rows of ``members(bucket, id, n)`` whose bucket has other members, and how many items each meets (``met``)."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     met = F.sum("size").over(Window.partitionBy("id"))
-    return members.join(sizes, "bucket").select("bucket", "id", "n", met.alias("met"))
+    return members.join(unsent(sizes), "bucket").select("bucket", "id", "n", met.alias("met"))
 
 
 def bucket_groups(
@@ -49,7 +49,7 @@ def bucket_groups(
     for turn in count():
         order = F.xxhash64(F.lit(turn), "id") if turn else F.col("met")
         hubs = apart.groupBy("bucket").agg(F.max(F.struct(order, "id", "n", "group")).alias("hub"))
-        stars = apart.join(hubs, "bucket").filter("group <> hub.group")
+        stars = apart.join(unsent(hubs), "bucket").filter("group <> hub.group")
         stars = stored(_pairs(stars, F.col("hub.id"), F.col("hub.n"), percent), "stars")
         found = stored(confirm(stars), "confirmed")
         groups = stored(components(_as_links(groups).union(found) if groups else found), "groups")
@@ -65,7 +65,7 @@ def bucket_groups(
     apart = apart.union(_still_apart(few, groups))
     other = apart.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "group", "rest")])
     enough = f"{100 + percent} * least(rest, other_rest) >= {percent} * (n + other_n)"
-    rest = apart.join(other, "bucket").filter(f"id < other_id and group <> other_group and {enough}")
+    rest = apart.join(unsent(other), "bucket").filter(f"id < other_id and group <> other_group and {enough}")
     rest = _pairs(rest, F.col("other_id"), F.col("other_n"), percent)
     return components(_as_links(groups).union(confirm(rest)))
 
@@ -87,9 +87,9 @@ def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     """
     items = members.groupBy("id").agg(F.first("n").alias("n"), F.collect_list(F.struct("bucket", "rest")).alias("held"))
     placed = (
-        items.join(groups, items["id"] == groups["node"], "left")
+        items.join(unsent(groups), items["id"] == groups["node"], "left")
         .select("id", "n", F.coalesce("component", "id").alias("group"), F.explode("held").alias("held"))
         .select("held.bucket", "id", "n", "held.rest", "group")
     )
     split = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size"))
-    return placed.join(split.filter("low < high").select("bucket", "size"), "bucket")
+    return placed.join(unsent(split.filter("low < high").select("bucket", "size")), "bucket")

@@ -12,3 +12,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def unsent(df: DataFrame) -> DataFrame:
+    """``df`` as the side of a join that is merged and never broadcast.
+
+    For tables that grow with the documents: even while they are small, broadcasts
+    one after the other fill the driver's memory.
+    """
+    return df.hint("merge")
