@@ -30,22 +30,25 @@ def _hung_on_least(links: DataFrame, both_ways: bool) -> DataFrame:
     return moved.filter("a < b").distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node hangs on one other at most, and on none that hangs itself."""
+    ends = links.select(F.col("b").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).union(
+        links.select("a", F.lit(0), F.lit(1))
+    )
+    return ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds")).filter("hangs + holds > 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links(a, b)``; a component is named by its least node.
 
     Links may repeat, point either way or join a node with itself; links with a
-    null end are ignored. Large-star and small-star steps alternate until the
-    links no longer change, which takes a number of rounds that grows with the
-    logarithm of the number of nodes.
+    null end are ignored. Large-star and small-star steps alternate until only
+    stars around least nodes are left, which takes a number of rounds that grows
+    with the logarithm of the number of nodes.
     """
     links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b").distinct()
     links = stored(links, "links")
-    state = None
-    while True:
-        seen = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == state:
-            break
-        state = seen
+    while not _are_stars(links):
         links = stored(_hung_on_least(_hung_on_least(links, True), False), "links")
     return links.select(F.col("b").alias("node"), F.col("a").alias("component")).union(
         links.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
