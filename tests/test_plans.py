@@ -37,3 +37,8 @@ def test_lake_date_filter_prunes_partitions(spark, scratch):
     p = _plan(df)
     assert "PartitionFilters: [isnotnull(event_date" in p
     assert "ReadSchema: struct<ride_id:string>" in p
+
+
+@pytest.mark.parametrize("name", ["silver_dedup_gps", "silver_dedup_rides"])
+def test_cleaning_parses_each_payload_once(spark, name):
+    assert _plan(getattr(batch, name)(spark, f"{data_dir()}/sf0.001")).count("from_json") == 1
