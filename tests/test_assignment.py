@@ -4,6 +4,7 @@ import pytest
 
 from compare import duckdb_views
 from conftest import data_dir
+from fleetflow.operators import assignment
 from fleetflow.plans import batch, reference
 
 CANDIDATES = """
@@ -60,3 +61,16 @@ def test_assignment_equals_sequential_greedy(spark, folder):
     for times in drivers.values():
         times.sort()
         assert all(b - a >= 900 for a, b in zip(times, times[1:]))
+
+
+def test_busy_drivers_are_handed_on_from_hour_to_hour(spark, scratch):
+    """One driver is nearest all the time; the other serves whoever comes while that one is busy."""
+    zones = spark.createDataFrame([("a", 0.0, 0.0)], "zone string, lat double, lon double")
+    times = [3000 + 600 * i for i in range(20)]
+    requests = spark.createDataFrame([(f"r{t:05}", "a", None, t) for t in times],
+                                     "ride_id string, pickup_zone string, dropoff_zone string, ride_ts long")
+    pings = spark.createDataFrame([(d, "a", lat, 0.0, t) for t in times for d, lat in (("near", 0.001), ("far", 0.002))],
+                                  "driver_id string, zone string, lat double, lon double, ping_ts long")
+    got = assignment.assign_one_to_one(spark, requests, pings, zones, f"{scratch}/work").orderBy("ride_ts").collect()
+    assert [(r.ride_ts, r.driver_id) for r in got] == [(t, ("near", "far")[i % 2]) for i, t in enumerate(times)]
+    assert all(0 <= r.ride_ts - r.ping_ts <= 3600 for r in got)
