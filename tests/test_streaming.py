@@ -5,7 +5,7 @@ Ids, zones and payloads written here are made up for the tests.
 
 import shutil
 import tempfile
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
@@ -179,3 +179,32 @@ def test_ingest_counters_sum_over_batches_and_restart(spark, scratch):
     assert totals["processed_messages"] == decoded.count()
     assert totals["requested_rides"] == decoded.filter(F.col("status") == "requested").count()
     assert totals["decoded_rows"] == decoded.dropna(how="all").count()
+
+
+def test_nearest_driver_looks_back_exactly_an_hour_and_keeps_no_row_for_each_ping(spark, scratch):
+    start = datetime(2026, 3, 2, 12, 30, 15, tzinfo=timezone.utc)
+    now = int(start.timestamp())
+
+    def ping(driver, lat, ts):
+        return {"driver_id": driver, "zone": "a", "lat": lat, "lon": 0.0, "timestamp": ts}
+
+    def ride(name, ts):
+        return {"ride_id": name, "pickup_zone": "a", "dropoff_zone": "b", "status": "requested", "timestamp": ts}
+
+    pings = [ping("too old", 0.001, now - 3601), ping("oldest", 0.002, now - 3600), ping("minutes ago", 0.003, now - 1800),
+             ping("newest", 0.0015, now + 5), ping("too new", 0.0001, now + 6)]
+    rides = [ride("r1", now), ride("r2", now + 1), ride("r3", now + 5)]
+    later = start + timedelta(days=2)
+    for name, rows, last in (("gps", pings * 2, ping("x", 1.0, now + 172800)), ("rides", rides * 2, ride("x", now + 172800))):
+        records(spark, name, rows, record_ts=start).union(records(spark, name, [last], 99, record_ts=later)).coalesce(1).write.parquet(
+            f"{scratch}/{name}")
+    zones = spark.createDataFrame([("a", 0.0, 0.0)], "zone string, lat double, lon double")
+    feed = {name: feeds.topic_stream(spark, "files", name, f"{scratch}/{name}") for name in ("gps", "rides")}
+    nearest = smatching.stream_nearest_driver(silver.timely_stream(feed["rides"], "rides", retries=True),
+                                              silver.timely_stream(feed["gps"], "gps", retries=True), zones)
+    query = ssurge.start_consumer(nearest, f"{scratch}/out", f"{scratch}/checkpoint")
+    runner.run_together(spark, [query])
+    got = {r.ride_id: r.driver_id for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == {"r1": "oldest", "r2": "minutes ago", "r3": "newest"}
+    kept = {o["operatorName"] for o in query.lastProgress["stateOperators"]}
+    assert kept == {"stateStoreSave", "symmetricHashJoin"}
