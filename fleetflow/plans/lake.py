@@ -203,8 +203,13 @@ def touched_hourly_trends(spark: SparkSession, lake_root: str, new_rides: DataFr
 def add_events(spark: SparkSession, lake_root: str, new_rides: DataFrame, new_gps: DataFrame, staging_path: str) -> None:
     """Merge new silver events into the lake and bring ``surge_trends_hourly`` up to date with them.
 
-    A run that was cut short can be repeated with the same events.
+    A run that was cut short can be repeated with the same events. They are first
+    written to ``staging_path`` (a new folder), since every step reads them again.
     """
+    new_rides.write.parquet(f"{staging_path}/rides")
+    new_gps.write.parquet(f"{staging_path}/gps")
+    new_rides = spark.read.schema(new_rides.schema).parquet(f"{staging_path}/rides")
+    new_gps = spark.read.schema(new_gps.schema).parquet(f"{staging_path}/gps")
     merge_new_rows(spark, f"{lake_root}/silver_rides", new_rides, RIDE_FIELDS)
     merge_new_rows(spark, f"{lake_root}/silver_gps", new_gps, GPS_FIELDS)
     trends = touched_hourly_trends(spark, lake_root, new_rides, new_gps).withColumn("window_date", micros_date(F.col("window_start")))

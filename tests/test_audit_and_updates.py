@@ -57,3 +57,21 @@ def test_only_touched_hours_are_computed_again(spark, scratch):
     plan = touched._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "PartitionFilters" in line and "silver_" in line]
     assert scans and all("event_date" in s.split("PartitionFilters: [")[1].split("]")[0] for s in scans)
+
+
+def test_new_events_are_read_once(spark, scratch):
+    old = events(spark, [("a", "x", 0)], [("p", "x", 5)])
+    for table, rows in zip(("silver_rides", "silver_gps"), old, strict=True):
+        rows.write.partitionBy("event_date").parquet(f"{scratch}/{table}")
+    trends = surge.surge_trends_hourly(*old).withColumn("window_date", F.to_date("window_start"))
+    trends.write.partitionBy("window_date").parquet(f"{scratch}/surge_trends_hourly")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    new = events(spark, [("b", "x", 20), ("c", "y", 20)], [("q", "x", 4000)])
+    lake.add_events(spark, scratch, *[e.mapInArrow(counted, e.schema) for e in new], f"{scratch}/staging")
+    assert read.value == 3
