@@ -42,3 +42,8 @@ def test_lake_date_filter_prunes_partitions(spark, scratch):
 @pytest.mark.parametrize("name", ["silver_dedup_gps", "silver_dedup_rides"])
 def test_cleaning_parses_each_payload_once(spark, name):
     assert _plan(getattr(batch, name)(spark, f"{data_dir()}/sf0.001")).count("from_json") == 1
+
+
+@pytest.mark.parametrize("name, texts", [("silver_dedup_gps", 2), ("silver_dedup_rides", 4)])
+def test_cleaning_trims_each_text_once(spark, name, texts):
+    assert _plan(getattr(batch, name)(spark, f"{data_dir()}/sf0.001")).count("regexp_replace") == texts
