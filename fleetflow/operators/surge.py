@@ -157,19 +157,29 @@ def surge_trends_hourly(rides: DataFrame, gps: DataFrame) -> DataFrame:
 def trailing_balance(rides: DataFrame, gps: DataFrame, span_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
     """``timestamp, zone, ride_requests, active_drivers`` of the span up to each second with a request.
 
-    Both ends of the span count. Events are first counted per zone and second;
-    each second then enters its own block of time and the next one, so a window
-    partition holds at most two spans of seconds, however busy its zone is.
+    Both ends of the span count. Events are first counted per zone and second. Each
+    second then adds its counts to its own block of time and to the next one, and takes
+    them from that again once it is older than the span. So the balance of a second is
+    the running total of its block: no span is added up anew, and a window partition
+    holds at most two spans of seconds, however busy its zone is.
     """
     r = rides.select("ride_id", "pickup_zone", "status", "timestamp")
     g = gps.select("driver_id", "zone", "timestamp")
     seconds = tagged_balance_inputs(r, g, extra=("timestamp",)).groupBy("timestamp", "zone").agg(*balance_aggregates())
-    own = floor_to(F.col("timestamp"), span_seconds)
-    span = Window.partitionBy("zone", "block").orderBy("timestamp").rangeBetween(-span_seconds, 0)
-    summed = seconds.withColumn("block", F.explode(F.array(own, own + span_seconds))).withColumns(
-        {c: F.sum(c).over(span) for c in ("ride_requests", "supply", "ping_rows")}
-    )
-    return finish_balance(summed.filter(F.col("block") == own), keys=("timestamp",))
+    counts = ("ride_requests", "supply", "ping_rows")
+
+    def change(block: Column, at: Column, sign: int, request_rows: Column) -> Column:
+        changed = [(sign * F.col(c)).alias(c) for c in counts]
+        return F.struct(block.alias("block"), at.alias("timestamp"), request_rows.alias("request_rows"), *changed)
+
+    at, none = F.col("timestamp"), F.lit(0).cast("long")
+    own = floor_to(at, span_seconds)
+    after = own + span_seconds
+    changes = F.array(
+        change(own, at, 1, F.col("request_rows")), change(after, after, 1, none), change(after, at + span_seconds + 1, -1, none))
+    so_far = Window.partitionBy("zone", "block").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, 0)
+    summed = seconds.select("zone", F.inline(changes)).withColumns({c: F.sum(c).over(so_far) for c in counts})
+    return finish_balance(summed, keys=("timestamp",))
 
 
 def ride_fares(rides: DataFrame, gps: DataFrame) -> DataFrame:

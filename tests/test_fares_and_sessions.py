@@ -32,3 +32,12 @@ def test_a_merge_adds_only_new_rows(spark, scratch):
     more = rows.filter("k = 'b'").union(rows.filter("k = 'b'").withColumn("k", F.lit("c")))
     lake.merge_new_rows(spark, path, more, ["k"])
     assert sorted(r.k for r in spark.read.parquet(path).collect()) == ["a", "b", "c"]
+
+
+def test_balance_counts_both_ends_of_the_span(spark):
+    asked, pinged = [0, 9, 10, 19, 20, 20, 35], [0, 1, 9, 10, 11, 24, 25, 25, 36]
+    rides = spark.createDataFrame([(f"r{i}", "dock", "requested", t) for i, t in enumerate(asked)],
+                                  "ride_id string, pickup_zone string, status string, timestamp long")
+    gps = spark.createDataFrame([("d", "dock", t) for t in pinged], "driver_id string, zone string, timestamp long")
+    found = {r.timestamp: (r.ride_requests, r.active_drivers) for r in surge.trailing_balance(rides, gps, 10).collect()}
+    assert found == {t: tuple(sum(t - 10 <= x <= t for x in of) for of in (asked, pinged)) for t in asked}

@@ -47,3 +47,8 @@ def test_cleaning_parses_each_payload_once(spark, name):
 @pytest.mark.parametrize("name, texts", [("silver_dedup_gps", 2), ("silver_dedup_rides", 4)])
 def test_cleaning_trims_each_text_once(spark, name, texts):
     assert _plan(getattr(batch, name)(spark, f"{data_dir()}/sf0.001")).count("regexp_replace") == texts
+
+
+def test_fares_add_up_no_span_anew(spark):
+    p = _plan(batch.ride_fare_multipliers(spark, f"{data_dir()}/sf0.001"))
+    assert "unboundedpreceding$(), currentrow$()" in p and "RangeFrame, -" not in p
