driver_online_sessions: reduce pings to time chunks before finding sessions

Symptom: Finding a driver's sessions moved several copies of all pings between machines and decoded the feed three times.
Evidence: Over 1.9 million records driver_online_sessions shuffled 276 MB written and 291 MB read, in 12 exchanges, with 5.8 million rows read and 1619 CPU seconds per GB.
Fix: Pings of one driver within ten minutes always share a session, so they are first reduced to one row per zone, and sessions are found on those rows without joins.
Effect: at 1 GB of input CPU 1081 -> 491 s, shuffle 3.01 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.29 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 738 -> 436 MB; at 6 GB of input CPU 5297 -> 1959 s, shuffle 18.64 -> 8.35 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 1.76 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 1088 -> 465 s, shuffle 3.01 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.29 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 738 -> 436 MB.

@@ -55,41 +55,28 @@ def hourly_driver_sketches(pings: DataFrame, lg_config_k: int = 14) -> DataFrame
 def driver_online_sessions(pings: DataFrame, gap_seconds: int = 600) -> DataFrame:
     """Runs of a driver's pings with no gap over ``gap_seconds``.
 
-    A single driver may send a large share of all pings, so no step holds a
-    driver's whole history in one task. Time is cut into chunks of
-    ``gap_seconds``; within a (driver, chunk) a ping starts a session when
-    the previous ping is more than the gap earlier, and the first ping of a
-    chunk looks only at the latest ping of the driver's previous chunk.
-    Session numbers come from a running sum over the small per-chunk table.
+    Time is cut into chunks of ``gap_seconds``. Pings of one driver in one chunk
+    always belong to one session, so they are first reduced to a row per zone with
+    their first and last time. A session starts where such a row begins more than
+    the gap after all earlier ones have ended. A driver's rows are bounded by the
+    chunks and zones they were seen in, however many pings they send.
     """
-    p = pings.select("driver_id", "zone", "timestamp").withColumn(
-        "chunk", (floor_to(F.col("timestamp"), gap_seconds) / gap_seconds).cast("long")
+    chunk = floor_to(F.col("timestamp"), gap_seconds).alias("chunk")
+    known = pings.filter(F.col("driver_id").isNotNull() & F.col("timestamp").isNotNull())
+    seen = known.groupBy("driver_id", chunk, "zone").agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("pings")
     )
-    w = Window.partitionBy("driver_id", "chunk").orderBy("timestamp")
-    p = p.withColumn("prev_ts", F.lag("timestamp").over(w))
-
-    chunk_last = p.groupBy("driver_id", "chunk").agg(F.max("timestamp").alias("chunk_last"))
-    prev_chunk = chunk_last.select(
-        "driver_id", (F.col("chunk") + 1).alias("chunk"), F.col("chunk_last").alias("prev_chunk_last")
-    )
-    p = p.join(prev_chunk, ["driver_id", "chunk"], "left")
-    before = F.coalesce(F.col("prev_ts"), F.col("prev_chunk_last"))
-    p = p.withColumn(
-        "starts", F.when(before.isNull() | (F.col("timestamp") - before > gap_seconds), 1).otherwise(0)
-    )
-    # Pings of one second belong together, in whatever order they are sorted.
-    p = p.withColumn("starts_in_chunk", F.sum("starts").over(w.rangeBetween(Window.unboundedPreceding, 0)))
-
-    per_chunk = p.groupBy("driver_id", "chunk").agg(F.sum("starts").alias("n"))
-    wc = Window.partitionBy("driver_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_chunk.select("driver_id", "chunk", F.coalesce(F.sum("n").over(wc), F.lit(0)).alias("before"))
-    p = p.join(offsets, ["driver_id", "chunk"]).withColumn("session", F.col("before") + F.col("starts_in_chunk"))
-
-    return p.groupBy("driver_id", "session").agg(
-        F.timestamp_seconds(F.min("timestamp")).alias("session_start"),
-        F.timestamp_seconds(F.max("timestamp")).alias("session_end"),
-        F.count(F.lit(1)).alias("pings"),
-        F.count_distinct("zone").alias("zones"),
+    w = Window.partitionBy("driver_id").orderBy("first")
+    before = F.max("last").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    seen = seen.withColumn("starts", F.when(F.col("first") - before <= gap_seconds, 0).otherwise(1))
+    # Rows that begin in one second belong together, in whatever order they are sorted.
+    seen = seen.withColumn("session", F.sum("starts").over(w.rangeBetween(Window.unboundedPreceding, 0)))
+
+    return seen.groupBy("driver_id", "session").agg(
+        F.timestamp_seconds(F.min("first")).alias("session_start"),
+        F.timestamp_seconds(F.max("last")).alias("session_end"),
+        F.sum("pings").alias("pings"),
+        F.size(F.collect_set("zone")).cast("long").alias("zones"),
     ).drop("session")
 
 

@@ -24,6 +24,18 @@ def test_pings_of_one_second_stay_in_one_session(spark):
     assert sorted(s.pings for s in sessions) == [1000, 1000, 1000]
 
 
+def test_sessions_break_only_after_the_gap(spark):
+    # Made up for the test: gaps of 600 and 601 seconds, zones that overlap, repeats, and rows that lack a field.
+    rows = [("d", z, t) for z, t in [("a", 599), ("b", 600), ("a", 1199), ("b", 1799), (None, 1799), ("a", 2400), ("a", 2400),
+                                     ("c", 2999), ("b", 3599), ("a", 4200), ("a", -5)]]
+    rows += [("e", None, 7), (None, "a", 600), (None, "a", 5000), ("d", "a", None), ("f", "a", None)]
+    pings = spark.createDataFrame(rows, "driver_id string, zone string, timestamp long")
+    found = drivers.driver_online_sessions(pings).select(
+        "driver_id", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "pings", "zones").collect()
+    assert sorted(map(tuple, found)) == [
+        ("d", -5, -5, 1, 1), ("d", 599, 1799, 5, 2), ("d", 2400, 3599, 4, 3), ("d", 4200, 4200, 1, 1), ("e", 7, 7, 1, 0)]
+
+
 def test_a_merge_adds_only_new_rows(spark, scratch):
     rows = spark.createDataFrame([("a", "2026-03-02"), ("b", "2026-03-03")], "k string, event_date string")
     rows = rows.withColumn("event_date", F.to_date("event_date"))

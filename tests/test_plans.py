@@ -52,3 +52,9 @@ def test_cleaning_trims_each_text_once(spark, name, texts):
 def test_fares_add_up_no_span_anew(spark):
     p = _plan(batch.ride_fare_multipliers(spark, f"{data_dir()}/sf0.001"))
     assert "unboundedpreceding$(), currentrow$()" in p and "RangeFrame, -" not in p
+
+
+def test_sessions_read_and_shuffle_pings_once(spark):
+    p = _plan(batch.driver_online_sessions(spark, f"{data_dir()}/sf0.001"))
+    assert p.count("FileScan") == 1 and "Join" not in p
+    assert p.count("Exchange hashpartitioning") == 3  # to drop repeats, per chunk of time, per driver
