ingest_counters: count decoded rows instead of parsing payloads again

Symptom: Archiving both topics with ingest counters took far more CPU than archiving them.
Evidence: Over 2.8 million records ingest_counters took 1237 CPU seconds per GB; the counters parsed each payload anew for every field they looked at, and the archive then parsed it once more.
Fix: The archive attaches the counters to the rows it has already decoded, one for each record. Counters over raw records work as before.
Effect: at 1 GB of input CPU 1323 -> 424 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 97 -> 26 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6731 -> 1916 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 2.45 GB, longest task 204 -> 87 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1332 -> 517 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 94 -> 43 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -51,9 +51,9 @@ def start_lake_archive(spark: SparkSession, transport: str, sources: dict[str, s
     out = {}
     for kind, location in sources.items():
         records = topic_stream(spark, transport, topics[kind], location, max_files_per_trigger)
+        rows = bronze_rows(records, kind)
         if observe:
-            records = observe_ingest(records, kind)
+            rows = observe_ingest(rows, kind)
         table = BRONZE_TABLES[kind]
-        out[kind] = start_archive(bronze_rows(records, kind), f"{lake_root}/{table}",
-                                  f"{checkpoint_root}/{table}", available_now)
+        out[kind] = start_archive(rows, f"{lake_root}/{table}", f"{checkpoint_root}/{table}", available_now)
     return out

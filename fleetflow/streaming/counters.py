@@ -23,13 +23,18 @@ from fleetflow.sources.codec import parse_payload, payload_field
 COUNTER_NAMES = ("processed_messages", "decoded_rows", "requested_rides")
 
 
-def _counters(kind: str):
+def _counters(kind: str, decoded: bool = False):
+    """Counters over a topic's records, or over rows that hold their decoded fields."""
     sch = schemas.GPS_PING if kind == "gps" else schemas.RIDE_EVENT
-    p = parse_payload(F.col("value"), sch)
-    decoded = F.greatest(*[payload_field(F.col("value"), p, f).isNotNull() for f in sch.fields])
-    cols = [F.count(F.lit(1)).alias("processed_messages"), F.count_if(decoded).alias("decoded_rows")]
+    if decoded:
+        fields = {f.name: F.col(f.name) for f in sch.fields}
+    else:
+        p = parse_payload(F.col("value"), sch)
+        fields = {f.name: payload_field(F.col("value"), p, f) for f in sch.fields}
+    any_field = F.greatest(*[c.isNotNull() for c in fields.values()])
+    cols = [F.count(F.lit(1)).alias("processed_messages"), F.count_if(any_field).alias("decoded_rows")]
     if kind == "rides":
-        cols.append(F.count_if(F.coalesce(p["status"] == "requested", F.lit(False))).alias("requested_rides"))
+        cols.append(F.count_if(F.coalesce(fields["status"] == "requested", F.lit(False))).alias("requested_rides"))
     return cols
 
 
@@ -38,8 +43,12 @@ def observation_name(kind: str) -> str:
 
 
 def observe_ingest(records: DataFrame, kind: str) -> DataFrame:
-    """Attach the ingest counters of a topic's records to a DataFrame or stream."""
-    return records.observe(observation_name(kind), *_counters(kind))
+    """Attach the ingest counters of a topic to a table or stream of its records.
+
+    Rows decoded from the records, one for each, give the same counters without
+    reading the payloads again.
+    """
+    return records.observe(observation_name(kind), *_counters(kind, decoded="value" not in records.columns))
 
 
 class CounterTotals(StreamingQueryListener):

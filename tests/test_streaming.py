@@ -179,3 +179,21 @@ def test_ingest_counters_sum_over_batches_and_restart(spark, scratch):
     assert totals["processed_messages"] == decoded.count()
     assert totals["requested_rides"] == decoded.filter(F.col("status") == "requested").count()
     assert totals["decoded_rows"] == decoded.dropna(how="all").count()
+
+
+def test_an_observed_archive_parses_each_payload_once(spark, scratch):
+    source = {"rides": feeds.table_path(f"{data_dir()}/sf0.001", "ride_feed")}
+    (q,) = archive.start_lake_archive(spark, "files", source, f"{scratch}/lake", f"{scratch}/ck", observe=True).values()
+    runner.run_together(spark, [q])
+    plan = q._jsq.explainInternal(False)
+    assert "CollectMetrics" in plan and plan.count("from_json") == 1
+
+
+def test_decoded_rows_give_the_counters_of_their_records(spark):
+    payloads = ["", "{}", "{bad", '{"status": "requested"}', '{"status": "Requested"}', '{"status": ["requested"]}',
+                '{"status": "requested"} x', '{"ride_id": 7}', '{"timestamp": "7"}', '{"timestamp": 7}', '{"other": 1}']
+    recs = records(spark, schemas.RIDES_TOPIC, payloads)
+    recs = recs.union(recs.limit(1).withColumn("value", F.lit(None).cast("binary"))).unionAll(recs.filter("offset = 3"))
+    rows = archive.bronze_rows(recs, "rides")
+    found = [tuple(df.agg(*counters._counters("rides", decoded)).first()) for df, decoded in ((recs, False), (rows, True))]
+    assert found == [(13, 4, 2)] * 2
