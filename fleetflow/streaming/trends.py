@@ -16,7 +16,7 @@ A batch or repair that runs again replaces its own rows by the same ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,13 +47,30 @@ def stored_events(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(EVENTS).parquet(f"{store}/events")
 
 
-def _recompute(spark: SparkSession, store: str, came: DataFrame, as_of: int, repair: int) -> None:
-    """Write a new version of each window that the events ``came`` fall into."""
-    hour = floor_to(F.col("timestamp"), SECONDS_PER_HOUR).alias("hour")
-    touched = came.select("event_date", hour, "zone").distinct()
-    dates = [r.event_date for r in touched.select("event_date").distinct().collect()]
+def _hour() -> Column:
+    return floor_to(F.col("timestamp"), SECONDS_PER_HOUR).alias("hour")
+
+
+def _recompute(spark: SparkSession, store: str, came: DataFrame, as_of: int, repair: int) -> int:
+    """Write a new version of each window that the events ``came`` fall into; returns how many events those are.
+
+    The windows are found once and kept meanwhile: a row per hour and zone, however many
+    events came. A repair without events writes nothing.
+    """
+    touched = came.groupBy("event_date", _hour(), "zone").agg(F.count(F.lit(1)).alias("events")).persist()
+    try:
+        dates = {r.event_date: r.events for r in touched.groupBy("event_date").agg(F.sum("events").alias("events")).collect()}
+        if dates or not repair:
+            _write_version(spark, store, touched, [*dates], as_of, repair)
+        return sum(dates.values())
+    finally:
+        touched.unpersist()
+
+
+def _write_version(spark: SparkSession, store: str, touched: DataFrame, dates: list, as_of: int, repair: int) -> None:
+    """Compute the ``touched`` windows of these dates from all events up to ``as_of``."""
     held = stored_events(spark, store).filter(F.col("event_date").isin(dates) & (F.col("batch_id") <= as_of))
-    held = held.select("*", hour).join(touched, ["event_date", "hour", "zone"], "left_semi")
+    held = held.select("*", _hour()).join(touched, ["event_date", "hour", "zone"], "left_semi")
     requests = held.filter("ride_id is not null").select(
         "ride_id", F.col("zone").alias("pickup_zone"), "dropoff_zone", "status", "timestamp")
     pings = held.filter("driver_id is not null").select("driver_id", "zone", "lat", "lon", "timestamp")
@@ -86,10 +103,7 @@ def repair_late(spark: SparkSession, store: str) -> int:
     live, repaired = progress.agg(F.max(F.expr("if(repair = 0, as_of, null)")),
                                   F.max(F.expr("if(repair = 1, as_of, -1)"))).first()
     late = stored_events(spark, store).filter(F.col("late") & (F.col("batch_id") > repaired) & (F.col("batch_id") <= live))
-    found = late.count()
-    if found:
-        _recompute(spark, store, late, live, 1)
-    return found
+    return _recompute(spark, store, late, live, 1)
 
 
 def current_trends(spark: SparkSession, store: str) -> DataFrame:

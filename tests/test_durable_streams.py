@@ -83,6 +83,25 @@ def test_live_batches_read_only_the_dates_they_touch(spark, scratch):
     assert "PartitionFilters: [isnotnull(event_date" in held._jdf.queryExecution().toString()
 
 
+def test_touched_windows_are_found_once_per_batch(spark, scratch, monkeypatch):
+    plans, compute = [], trends.surge.surge_trends_hourly
+
+    def noted(requests, pings):
+        plans.extend(df._jdf.queryExecution().optimizedPlan().toString() for df in (requests, pings))
+        return compute(requests, pings)
+
+    def kept():
+        return spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    monkeypatch.setattr(trends.surge, "surge_trends_hourly", noted)
+    before, store = kept(), f"{scratch}/store"
+    arrive(spark, scratch, [ride("r1", START)], [ping("d1", START), ping("d1", START - timedelta(days=9))], START)
+    runner.run_together(spark, [trends.start_trends(trends.trend_events(*streams(spark, scratch)), store, f"{scratch}/ck")])
+    assert trends.repair_late(spark, store) == 1
+    assert len(plans) == 4 and all("InMemoryRelation" in p for p in plans)
+    assert kept() == before
+
+
 def test_counters_continue_after_a_restart(spark, scratch):
     def run():
         rides, _ = streams(spark, scratch)
